@@ -79,3 +79,31 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED_CONF = "seatwise.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers that run its kernels.
+
+    Zips the package once per session and registers it with ``addPyFile``, so
+    Spark copies it to every executor.  Clusters that install the package on
+    all nodes need nothing else; this keeps plain ``spark-submit`` runs working.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+    import tempfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = local_path(checkpoint_root(spark))
+    if not root:
+        # A remote shared store: the package is expected to be installed on the nodes.
+        return
+    os.makedirs(root, exist_ok=True)
+    base = tempfile.mkdtemp(prefix="seatwise-code-", dir=root)
+    archive = shutil.make_archive(os.path.join(base, "seatwise"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="seatwise")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
