@@ -107,15 +107,16 @@ def skill_overlap_ratio(pairs: DataFrame, students: DataFrame, internships: Data
                          F.when(both, ratio).otherwise(F.lit(0.0)).alias("overlap_ratio"))
 
 
-def number_rows(df: DataFrame, key: str, partitions: int) -> DataFrame:
+def number_rows(df: DataFrame, key: str | list[str], partitions: int) -> DataFrame:
     """Add a 1-based ``position`` in ascending ``key`` order without a single-task window.
 
     Rows are range-partitioned and sorted on ``key``; the row's index inside its
     partition comes from the low bits of ``monotonically_increasing_id`` and the
     partition's offset from a per-partition count, which is one small row per
-    partition.  ``key`` must be unique and non-null for the order to be stable.
+    partition.  The keys must be unique and non-null for the order to be stable.
     """
-    ranged = df.repartitionByRange(partitions, key).sortWithinPartitions(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    ranged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_part", F.shiftright(mid, 33)).withColumn("_idx", mid.bitwiseAND((1 << 33) - 1))
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
