@@ -269,7 +269,7 @@ def auction_allocate(edges: DataFrame, seats: DataFrame, *, weight: str = "weigh
 
 def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, bands: DataFrame, *,
                    weight: str = "weight", max_iterations: int = 12, salts: int | None = None,
-                   report: AllocationReport | None = None) -> DataFrame:
+                   report: AllocationReport | None = None, time_budget_s: float | None = None) -> DataFrame:
     """Maximum total weight with per-category bands on the number placed.
 
     ``edges`` must already exclude pairs a reserved seat may not take.
@@ -294,7 +294,10 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
     lam = {b["category"]: 0.0 for b in active}
     step = 0.25
     rounds = 0
+    started = time.monotonic()
     for it in range(max_iterations):
+        if time_budget_s is not None and time.monotonic() - started > time_budget_s:
+            break
         shift = F.lit(0.0)
         for c, v in lam.items():
             shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
