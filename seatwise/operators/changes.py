@@ -22,7 +22,11 @@ EDITABLE = ("name", "email", "gpa", "skills", "category", "location", "past_inte
 STUDENT_COLUMNS = [f.name for f in schemas.STUDENTS.fields]
 FIXED = [c for c in STUDENT_COLUMNS if c not in EDITABLE and c not in ("id", "created_at", "updated_at")]
 
-_EPOCH = F.lit("0001-01-01 00:00:00").cast("timestamp")
+
+
+def _epoch() -> Column:
+    """An order key before every change, for the starting snapshot row."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
 
 def distinct_changes(edits: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def decide(base: DataFrame, changes: DataFrame) -> DataFrame:
                        F.lit(None).cast("timestamp").alias("created_at"), "changed_at",
                        F.lit(False).alias("_is_base"))
     events = b.unionByName(c).where(F.col("student_id").isNotNull())
-    ts = F.when(F.col("_is_base"), _EPOCH).otherwise(F.col("changed_at"))
+    ts = F.when(F.col("_is_base"), _epoch()).otherwise(F.col("changed_at"))
     events = events.withColumn("_ord", F.struct(ts.alias("t"), F.col("change_id").alias("c")))
     w = Window.partitionBy("student_id").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
     marker = F.when(F.col("op").isin("base", "insert", "delete"), F.col("op"))
