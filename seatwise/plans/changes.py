@@ -59,3 +59,13 @@ def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     gone = done.where("deleted").select(F.col("student_id").alias("id"))
     ts.students.join(gone, "id", "left_anti").write.parquet(f"{out}/students")
     return done
+
+
+# Reference SQL (DuckDB dialect) for the delete report.
+DELETE_ROWS_SQL = """
+SELECT r.student_id,
+       r.student_id IN (SELECT id FROM students) AS existed,
+       r.student_id IN (SELECT student_id FROM placements WHERE student_id IS NOT NULL) AS referenced,
+       (r.student_id IN (SELECT id FROM students))
+         AND NOT (r.student_id IN (SELECT student_id FROM placements WHERE student_id IS NOT NULL)) AS deleted
+FROM (SELECT DISTINCT student_id FROM student_edits WHERE op = 'delete' AND student_id IS NOT NULL) r"""

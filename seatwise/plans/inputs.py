@@ -115,3 +115,8 @@ def orphan_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = TableSet(spark, tables_dir)
     return quality.validate_assignments(ts.placements, ts.students, ts.internships)
+
+
+# Reference SQL (DuckDB dialect) for the duplicate-placement listing.
+DUPLICATE_ASSIGNMENTS_SQL = """
+SELECT student_id, count(*) AS n FROM placements GROUP BY student_id HAVING count(*) >= 2"""

@@ -70,3 +70,38 @@ def gpa_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     valid = s.where(F.col("gpa").between(0.0, 10.0)).select(
         F.lower(F.trim(F.col("category"))).alias("category"), "gpa")
     return sk.grouped_quantiles(valid, "category", "gpa", [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what some of the jobs
+# above return; the tests compare the jobs with it.
+CURRENT_STUDENTS_SQL = "SELECT * FROM students QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"
+CURRENT_INTERNSHIPS_SQL = ("SELECT * FROM internships "
+                           "QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1")
+APPLIED_PAIRS_SQL = f"""
+    SELECT DISTINCT a.student_id, a.internship_id FROM applications a
+    JOIN ({CURRENT_STUDENTS_SQL}) s ON s.id = a.student_id
+    JOIN ({CURRENT_INTERNSHIPS_SQL}) i ON i.id = a.internship_id"""
+
+AVAILABLE_INTERNSHIPS_SQL = f"""
+SELECT id, company, title, capacity, location, reserved_for FROM ({CURRENT_INTERNSHIPS_SQL})
+WHERE coalesce(is_active, true) AND capacity > 0"""
+
+FILTER_BY_VALUE_SQL = f"""
+SELECT id, name, email, category, gpa FROM ({CURRENT_STUDENTS_SQL}) WHERE category = '{DEFAULT_CATEGORY}'"""
+
+RESERVED_ELIGIBILITY_SQL = f"""
+SELECT p.student_id, p.internship_id, coalesce(i.reserved_for, 'none') AS reserved_for, s.category
+FROM ({APPLIED_PAIRS_SQL}) p
+JOIN ({CURRENT_STUDENTS_SQL}) s ON s.id = p.student_id
+JOIN ({CURRENT_INTERNSHIPS_SQL}) i ON i.id = p.internship_id
+WHERE coalesce(i.reserved_for, 'none') = 'none' OR coalesce(i.reserved_for, 'none') = s.category"""
+
+SKILL_OVERLAP_RATIO_SQL = f"""
+SELECT p.student_id, p.internship_id,
+       CASE WHEN s.skills IS NULL OR i.skills_required IS NULL THEN 0.0
+            ELSE len(list_intersect(list_distinct(string_split(lower(s.skills), ',')),
+                                    list_distinct(string_split(lower(i.skills_required), ','))))::DOUBLE
+                 / len(list_distinct(string_split(lower(i.skills_required), ','))) END AS overlap_ratio
+FROM ({APPLIED_PAIRS_SQL}) p
+JOIN ({CURRENT_STUDENTS_SQL}) s ON s.id = p.student_id
+JOIN ({CURRENT_INTERNSHIPS_SQL}) i ON i.id = p.internship_id"""

@@ -211,3 +211,32 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     area = ml.auc(rows, "success_probability") if both else None
     return spark.createDataFrame([(n, accuracy, precision, recall, f1, area)],
                                  "n bigint, accuracy double, precision double, recall double, f1 double, auc double")
+
+
+# Reference SQL (DuckDB dialect) for the pair-level jobs above.
+_CURRENT_STUDENTS = "SELECT * FROM students QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"
+_CURRENT_INTERNSHIPS = ("SELECT * FROM internships "
+                        "QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1")
+
+ENRICH_PAIRS_SQL = f"""
+SELECT p.student_id, p.internship_id, s.gpa, s.past_internships, s.education, s.category,
+       s.location AS student_location, i.capacity, i.location AS internship_location, i.reserved_for, i.company
+FROM (SELECT DISTINCT student_id, internship_id FROM applications) p
+LEFT JOIN ({_CURRENT_STUDENTS}) s ON s.id = p.student_id
+LEFT JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = p.internship_id"""
+
+COMPETITION_LEVEL_SQL = f"""
+SELECT a.internship_id, count(DISTINCT a.student_id) AS competition_level FROM applications a
+JOIN ({_CURRENT_STUDENTS}) s ON s.id = a.student_id
+JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = a.internship_id
+GROUP BY a.internship_id"""
+
+TIER_BUCKETS_SQL = f"""
+SELECT 'student' AS kind, id,
+       CASE WHEN coalesce(gpa, 0) <= 6.5 THEN 0 WHEN gpa <= 7.5 THEN 1 WHEN gpa <= 8.5 THEN 2 ELSE 3 END
+         AS academic_tier, NULL::INT AS capacity_tier
+FROM ({_CURRENT_STUDENTS})
+UNION ALL
+SELECT 'internship', id, NULL::INT,
+       CASE WHEN coalesce(capacity, 0) <= 3 THEN 0 WHEN capacity <= 6 THEN 1 ELSE 2 END
+FROM ({_CURRENT_INTERNSHIPS})"""

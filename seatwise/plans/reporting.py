@@ -156,3 +156,32 @@ def match_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
                    "internship_id", "left"))
     return named.select(F.col("position").cast("int"), "student_id", "student_name", "internship_id", "company",
                         "title", "combined_score")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for some of the jobs above.
+_CURRENT_STUDENTS = "SELECT * FROM students QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"
+_CURRENT_INTERNSHIPS = ("SELECT * FROM internships "
+                        "QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1")
+_SEATS = "CASE WHEN capacity IS NULL THEN 1 WHEN capacity <= 0 THEN 0 ELSE capacity END"
+
+PLACEMENT_OVERVIEW_SQL = f"""
+SELECT s.n AS total_students, i.n AS total_internships, i.seats AS total_seats, p.n AS total_assignments,
+       CASE WHEN s.n = 0 THEN 0.0 ELSE floor(p.n::DOUBLE / s.n * 10000 + 0.5) / 10000 END AS placement_rate
+FROM (SELECT count(DISTINCT id) AS n FROM ({_CURRENT_STUDENTS})) s,
+     (SELECT count(DISTINCT id) AS n, coalesce(sum({_SEATS}), 0)::BIGINT AS seats FROM ({_CURRENT_INTERNSHIPS})) i,
+     (SELECT count(*) AS n FROM placements) p"""
+
+CAPACITY_UTILIZATION_SQL = f"""
+SELECT i.id AS internship_id, i.company, i.capacity, coalesce(p.n, 0) AS assigned,
+       CASE WHEN i.capacity IS NULL OR i.capacity <= 0 THEN 0.0 ELSE coalesce(p.n, 0)::DOUBLE / i.capacity END
+         AS utilization
+FROM ({_CURRENT_INTERNSHIPS}) i
+LEFT JOIN (SELECT internship_id, count(*) AS n FROM placements GROUP BY internship_id) p ON p.internship_id = i.id"""
+
+TOP_COMPANIES_SQL = f"""
+SELECT company, placements, rank::INT AS rank FROM (
+  SELECT company, count(*) AS placements,
+         row_number() OVER (ORDER BY count(*) DESC, company ASC) AS rank
+  FROM (SELECT coalesce(i.company, 'Unknown') AS company FROM placements p
+        LEFT JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = p.internship_id)
+  GROUP BY company) WHERE rank <= 10"""

@@ -252,3 +252,14 @@ def preference_allocation_run(spark: SparkSession, tables_dir: str, seed: int =
     out = new_run_dir(spark, "preference_allocation_run")
     pick.write.parquet(f"{out}/assignments")
     return spark.read.parquet(f"{out}/assignments")
+
+
+# Reference SQL (DuckDB dialect) for the stored-result readers above.
+LATEST_ALLOCATIONS_SQL = """
+SELECT id, student_id, internship_id, similarity_score, success_probability, allocation_round, status, allocated_at
+FROM placements WHERE allocation_round = (SELECT max(allocation_round) FROM placements)"""
+
+RUN_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY created_at DESC, id ASC)::INT AS position, * FROM run_metrics)
+WHERE position <= 10"""
