@@ -110,15 +110,24 @@ def skill_overlap_ratio(pairs: DataFrame, students: DataFrame, internships: Data
 def number_rows(df: DataFrame, key: str | list[str], partitions: int) -> DataFrame:
     """Add a 1-based ``position`` in ascending ``key`` order without a single-task window.
 
-    Rows are range-partitioned and sorted on ``key``; the row's index inside its
-    partition comes from the low bits of ``monotonically_increasing_id`` and the
-    partition's offset from a per-partition count, which is one small row per
-    partition.  The keys must be unique and non-null for the order to be stable.
+    Rows are range-partitioned and sorted on ``key``; each row is tagged with
+    its partition and its index inside it (the two halves of
+    ``monotonically_increasing_id``) and the tagged rows are checkpointed, so
+    the per-partition counts and the rows they number come from one stored
+    copy.  (Recomputing the range partitioning could place rows differently,
+    because its bounds are sampled from input whose order follows upstream
+    shuffles.)  A partition's offset is the sum of the counts before it, one
+    small row per partition.  The keys must be unique and non-null for the
+    order to be stable.
     """
+    from seatwise.session import checkpoint_root
+
     keys = [key] if isinstance(key, str) else list(key)
     ranged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_part", F.shiftright(mid, 33)).withColumn("_idx", mid.bitwiseAND((1 << 33) - 1))
+    checkpoint_root(df.sparkSession)
+    tagged = (ranged.withColumn("_part", F.shiftright(mid, 33)).withColumn("_idx", mid.bitwiseAND((1 << 33) - 1))
+              .checkpoint(eager=True))
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select("_part", (F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,8 @@ def prepared(ts: TableSet) -> tuple[DataFrame, DataFrame]:
     labelled = labelled_table(ts)
     stats = materialize(fx.fit_standardizer(labelled))
     split = ml.stratified_split(labelled)
-    return materialize(fx.apply_standardizer(split, stats)), stats
+    parts = ml.training_partitions(ts.spark, labelled.count())
+    return materialize(fx.apply_standardizer(split, stats).repartition(parts)), stats
 
 
 def train(ts: TableSet, params: ml.BoostParams = ml.BoostParams()) -> tuple[dict, DataFrame]:
@@ -174,15 +176,24 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validate_auc(spark: SparkSession, tables_dir: str, folds: int = 5,
                        params: ml.BoostParams = ml.BoostParams()) -> DataFrame:
-    """Stratified k-fold AUC of the boosted-tree model over all labelled pairs."""
+    """Stratified k-fold AUC of the boosted-tree model over all labelled pairs.
+
+    The folds are independent, so their models are trained concurrently from
+    driver threads (as Spark ML's cross-validator does); the scheduler then
+    runs the tasks of all folds side by side.
+    """
     ts = TableSet(spark, tables_dir)
     labelled = labelled_table(ts)
     stats = fx.fit_standardizer(labelled)
-    data = materialize(fx.apply_standardizer(ml.stratified_folds(labelled, folds), stats))
-    aucs = []
-    for k in range(folds):
+    parts = ml.training_partitions(spark, labelled.count())
+    data = materialize(fx.apply_standardizer(ml.stratified_folds(labelled, folds), stats).repartition(parts))
+
+    def fold_auc(k: int) -> float:
         model = ml.fit(data.where(F.col("fold") != k), params)
-        aucs.append(ml.auc(ml.score(model, data.where(F.col("fold") == k)), "probability"))
+        return ml.auc(ml.score(model, data.where(F.col("fold") == k)), "probability")
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        aucs = list(pool.map(fold_auc, range(folds)))
     mean = sum(aucs) / folds
     std = (sum((a - mean) ** 2 for a in aucs) / folds) ** 0.5
     log.info("fold AUCs: %s", aucs)

@@ -117,3 +117,29 @@ def test_quantiles_rank_error(spark, small_dir):
             hi = sum(1 for x in values if x <= v)
             target = math.ceil(q * n)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_number_rows_after_a_shuffle_is_a_permutation_in_key_order(spark):
+    # Input coming out of a shuffle has no fixed row order inside partitions, which is
+    # exactly when a recomputed range partitioning could disagree with itself.
+    base = spark.range(0, 20000).select((F.col("id") * 7919 % 20011).alias("k"), (F.col("id") % 13).alias("g"))
+    shuffled = base.groupBy("k").agg(F.max("g").alias("g")).repartition(7)
+    got = lk.number_rows(shuffled, "k", 6).select("k", "position").collect()
+    positions = sorted(r["position"] for r in got)
+    assert positions == list(range(1, len(got) + 1))
+    by_key = sorted(got, key=lambda r: r["k"])
+    assert [r["position"] for r in by_key] == list(range(1, len(got) + 1))
+
+
+def test_stratified_split_has_exact_test_share_per_label(spark):
+    from seatwise.operators import model as ml
+
+    pairs = spark.range(0, 5003).select(F.col("id").alias("student_id"), (F.col("id") % 17).alias("internship_id"),
+                                        (F.col("id") % 3 == 0).cast("int").alias("label"))
+    split = ml.stratified_split(pairs.repartition(5), 0.2, 42)
+    counts = {(r["label"], r["split"]): r["n"] for r in split.groupBy("label", "split").agg(F.count("*").alias("n")).collect()}
+    n1 = pairs.where("label = 1").count()
+    n0 = pairs.count() - n1
+    assert counts[(1, "test")] == math.floor(0.2 * n1 + 0.5)
+    assert counts[(0, "test")] == math.floor(0.2 * n0 + 0.5)
+    assert split.count() == 5003
