@@ -318,23 +318,56 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
                 lam[b["category"]] -= step
                 ok = False
         if ok:
-            result = chosen.join(base, ["student_id", "internship_id"]).select(
-                "student_id", "internship_id", F.col("w").alias(weight))
+            greedy_result = chosen.join(base, ["student_id", "internship_id"]).select(
+                "student_id", "internship_id", "w")
+            result, bound = _best_under_prices(base, seats, lam, active, greedy_result, salts, started,
+                                               time_budget_s)
             rep.status = "ok"
             rep.rounds = rounds
             rep.details["iterations"] = it + 1
             rep.details["prices"] = dict(lam)
-            rep.total = assignment_total(result, weight)
-            rep.upper_bound = _unconstrained_bound(base, seats)
+            rep.total = assignment_total(result, "w")
+            rep.upper_bound = bound
             rep.gap = (rep.upper_bound - rep.total) / rep.upper_bound if rep.upper_bound else 0.0
-            return result
+            return result.withColumnRenamed("w", weight)
         step *= 0.8
     rep.status = "budget_exhausted"
     rep.rounds = rounds
     return edges.select("student_id", "internship_id", F.col(weight).cast("double").alias(weight)).limit(0)
 
 
-def _unconstrained_bound(edges: DataFrame, seats: DataFrame) -> float:
-    """A simple upper bound: every student takes its best edge, or every seat its best edge."""
-    by_student = edges.groupBy("student_id").agg(F.max("w").alias("m")).agg(F.sum("m").alias("t")).first()["t"]
-    return float(by_student or 0.0)
+# Quota weights are scaled to integers for the auction: one unit is 1e-4 of a score.
+QUOTA_WEIGHT_SCALE = 10000
+
+
+def _best_under_prices(base: DataFrame, seats: DataFrame, lam: dict, active: list, greedy_result: DataFrame,
+                       salts: int | None, started: float, time_budget_s: float | None) -> tuple[DataFrame, float]:
+    """The better band-feasible assignment of greedy and the auction at the category prices ``lam``.
+
+    The auction maximises ``w + lam[category]``.  For any assignment meeting
+    the bands, ``sum w = sum (w + lam_c) - sum_c lam_c * n_c``, so the
+    auction's dual bound plus ``sum_c max(-lam_c * lower_c, -lam_c * upper_c)``
+    bounds the banded optimum of ``w`` from above.  Returns (student_id, internship_id, w; bound).
+    """
+    shift = F.lit(0.0)
+    for c, v in lam.items():
+        shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
+    scaled = base.select("student_id", "internship_id",
+                         F.floor((F.col("w") + shift) * F.lit(QUOTA_WEIGHT_SCALE)).cast("long").alias("_q"))
+    remaining = None if time_budget_s is None else max(1.0, time_budget_s - (time.monotonic() - started))
+    sub = AllocationReport(method="auction")
+    auction = materialize(auction_allocate(scaled, seats, weight="_q", epsilon=1, salts=salts, report=sub,
+                                           **({} if remaining is None else {"time_budget_s": remaining}))
+                          .join(base, ["student_id", "internship_id"]).select("student_id", "internship_id", "w"))
+    placed = {r["category"]: r["n"] for r in auction.join(base.select("student_id", "internship_id", "category"),
+                                                            ["student_id", "internship_id"])
+              .groupBy("category").agg(F.count("*").alias("n")).collect()}
+    within = all(b["lower"] <= placed.get(b["category"], 0) <= b["upper"] for b in active)
+    chosen = greedy_result
+    if within and assignment_total(auction, "w") > assignment_total(greedy_result, "w"):
+        chosen = auction
+    slack = sum(max(-lam[b["category"]] * b["lower"], -lam[b["category"]] * b["upper"]) for b in active)
+    # the auction's bound is in scaled units and may be off by one unit per placed student (flooring)
+    n_students = base.select("student_id").distinct().count()
+    bound = (sub.upper_bound or 0.0) / QUOTA_WEIGHT_SCALE + n_students / QUOTA_WEIGHT_SCALE + slack
+    return chosen, bound
