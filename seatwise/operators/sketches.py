@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from seatwise.functions.text import split_list
 
-# Relative standard error of the distinct-count sketch (HyperLogLog++ with 2^16 registers).
-DISTINCT_RSD = 0.005
+# Relative standard error of the distinct-count sketch: HyperLogLog++ with 2^15 registers, whose
+# standard error is about 0.57%, so a 2% error is about 3.5 standard errors.  Spark keeps every
+# register in the aggregation buffer, so each halving of the error costs four times the buffer.
+DISTINCT_RSD = 0.007
 # Groups whose estimate is below this are recounted exactly.
 EXACT_BELOW = 2000
 
@@ -25,20 +27,25 @@ def distinct_per_group(df: DataFrame, group: str, item: str, rsd: float = DISTIN
                        exact_below: int = EXACT_BELOW) -> DataFrame:
     """(group, n) with n the number of distinct non-null ``item`` per ``group``.
 
-    Every group gets a HyperLogLog estimate from a single aggregation whose
-    per-partition sketches are merged after the shuffle, so a hot group costs
-    one fixed-size sketch per partition rather than its rows.  Groups whose
-    estimate is small are recounted exactly from their (group, item) pairs; that
-    recount only touches small groups, so it cannot be skewed.
+    A first aggregation counts rows per group (combined map-side, one small row
+    per group).  A group with fewer than ``exact_below`` rows cannot have more
+    distinct items than that, so it is counted exactly from its deduplicated
+    (group, item) pairs; that shuffle is keyed on both columns and only holds
+    small groups, so it cannot be skewed.  Larger groups get a HyperLogLog++
+    estimate whose per-partition sketches are merged after the shuffle, so a
+    hot group costs one fixed-size sketch per partition rather than its rows,
+    and sketches are only built for groups big enough to need them.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (df.where(F.col(item).isNotNull()).select(group, item)
-             .join(small, group, "left_semi").distinct()
-             .groupBy(group).agg(F.count("*").alias("_exact")))
-    out = est.join(exact, group, "left")
-    n = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return out.select(group, n.cast("long").alias("n"))
+    rows = df.groupBy(group).agg(F.count("*").alias("_rows"))
+    small = rows.where(F.col("_rows") < exact_below).select(group)
+    large = rows.where(F.col("_rows") >= exact_below).select(group)
+    exact = (df.join(small, group, "left_semi").where(F.col(item).isNotNull()).select(group, item).distinct()
+             .groupBy(group).agg(F.count("*").alias("_n")))
+    est = (df.join(large, group, "left_semi").groupBy(group)
+           .agg(F.approx_count_distinct(item, rsd).alias("_n")))
+    counted = exact.unionByName(est)
+    return (rows.join(counted, group, "left")
+            .select(group, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n")))
 
 
 # Counters kept per partition by the frequent-items summary.  The summary
