@@ -114,7 +114,7 @@ def orphan_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = TableSet(spark, tables_dir)
-    return quality.validate_assignments(ts.placements, ts.students, ts.internships)
+    return quality.validate_assignments(ts.placements, ts.student_keys, ts.internships)
 
 
 # Reference SQL (DuckDB dialect) for the duplicate-placement listing.

@@ -106,7 +106,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def placed_vs_unplaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean scores of placed students against the best applied-to match of unplaced ones."""
     ts = TableSet(spark, tables_dir)
-    p = ts.placements.join(ts.students.select(F.col("id").alias("student_id")), "student_id", "left_semi")
+    p = ts.placements.join(ts.student_keys.select(F.col("id").alias("student_id")), "student_id", "left_semi")
     placed = p.groupBy("student_id").agg(F.avg("similarity_score").alias("sim"),
                                          F.avg("success_probability").alias("succ"))
     best = applied_top(ts, k=1).select("student_id", F.col("similarity_score").alias("sim"),

@@ -68,6 +68,11 @@ def current_rows(df: DataFrame, key: str = "id", version: str = "updated_at") ->
     )
 
 
+def key_values(df: DataFrame, key: str = "id") -> DataFrame:
+    """The distinct non-null values of ``key`` as a one-column frame."""
+    return df.select(key).where(F.col(key).isNotNull()).distinct()
+
+
 class TableSet:
     """The stored tables under one folder, read lazily with declared schemas."""
 
@@ -92,6 +97,21 @@ class TableSet:
         """Current position rows, one per id."""
         return current_rows(self.raw("internships"))
 
+    @cached_property
+    def student_keys(self) -> DataFrame:
+        """``id`` of every current applicant, read from the id column alone.
+
+        The set of current ids does not depend on which row of an id is
+        current, so semi- and anti-joins on ids use this instead of
+        ``students``, whose row choice needs every column.
+        """
+        return key_values(self.raw("students"))
+
+    @cached_property
+    def internship_keys(self) -> DataFrame:
+        """``id`` of every current position, read from the id column alone."""
+        return key_values(self.raw("internships"))
+
     @cached_property
     def applications(self) -> DataFrame:
         return self.raw("applications")
@@ -119,7 +139,7 @@ class TableSet:
     @cached_property
     def applied_pairs(self) -> DataFrame:
         """Distinct applied-to (student_id, internship_id) whose both ends exist."""
-        return applied_pairs(self.applications, self.students, self.internships)
+        return applied_pairs(self.applications, self.student_keys, self.internship_keys)
 
 
 def applied_pairs(applications: DataFrame, students: DataFrame, internships: DataFrame) -> DataFrame:
