@@ -120,3 +120,21 @@ def validate_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the duplicate-placement listing.
 DUPLICATE_ASSIGNMENTS_SQL = """
 SELECT student_id, count(*) AS n FROM placements GROUP BY student_id HAVING count(*) >= 2"""
+
+_CURRENT_INTERNSHIPS = ("SELECT * FROM internships "
+                        "QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1")
+
+# Reference SQL (DuckDB dialect) for over-filled internships.
+CAPACITY_VIOLATIONS_SQL = f"""
+SELECT p.internship_id, p.assigned, coalesce(i.capacity, 0)::INT AS capacity
+FROM (SELECT internship_id, count(*) AS assigned FROM placements GROUP BY internship_id) p
+LEFT JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = p.internship_id
+WHERE p.assigned > coalesce(i.capacity, 0)"""
+
+# Reference SQL (DuckDB dialect) for placements naming unknown students or internships.
+ORPHAN_ASSIGNMENTS_SQL = """
+SELECT 'student' AS kind, student_id AS ref_id, count(*) AS n FROM placements
+WHERE student_id NOT IN (SELECT id FROM students WHERE id IS NOT NULL) GROUP BY student_id
+UNION ALL
+SELECT 'internship', internship_id, count(*) FROM placements
+WHERE internship_id NOT IN (SELECT id FROM internships WHERE id IS NOT NULL) GROUP BY internship_id"""

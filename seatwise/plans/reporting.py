@@ -185,3 +185,43 @@ SELECT company, placements, rank::INT AS rank FROM (
   FROM (SELECT coalesce(i.company, 'Unknown') AS company FROM placements p
         LEFT JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = p.internship_id)
   GROUP BY company) WHERE rank <= 10"""
+
+_PLACED_STUDENTS = "SELECT DISTINCT student_id FROM placements"
+
+PLACEMENT_BY_CATEGORY_SQL = f"""
+SELECT s.category, count(*) AS total, count(p.student_id) AS placed,
+       floor(count(p.student_id)::DOUBLE / count(*) * 10000 + 0.5) / 10000 AS rate
+FROM ({_CURRENT_STUDENTS}) s LEFT JOIN ({_PLACED_STUDENTS}) p ON p.student_id = s.id
+GROUP BY s.category"""
+
+FAIRNESS_SCORE_SQL = f"""
+WITH rates AS (
+  SELECT count(p.student_id)::DOUBLE / count(*) AS r
+  FROM ({_CURRENT_STUDENTS}) s LEFT JOIN ({_PLACED_STUDENTS}) p ON p.student_id = s.id
+  GROUP BY s.category)
+SELECT CASE WHEN (SELECT count(*) FROM placements) = 0 THEN 0.0
+            WHEN (SELECT count(*) FROM rates) = 1 THEN 1.0
+            WHEN avg(r) = 0 THEN 0.0
+            ELSE greatest(0.0, 1 - stddev_pop(r) / avg(r)) END AS fairness
+FROM rates"""
+
+UTILIZATION_SUMMARY_SQL = f"""
+SELECT coalesce(avg(utilization), 0.0) AS mean_utilization,
+       count(*) FILTER (WHERE utilization >= 1) AS full_count,
+       count(*) FILTER (WHERE utilization < 0.5) AS underused_count
+FROM ({CAPACITY_UTILIZATION_SQL})"""
+
+UTILIZATION_HISTOGRAM_SQL = f"""
+WITH u AS ({CAPACITY_UTILIZATION_SQL}),
+bands(band, band_order, lo, hi) AS (VALUES ('0-50%', 1, 0.0, 0.5), ('50-80%', 2, 0.5, 0.8),
+                                          ('80-100%', 3, 0.8, 1.0), ('over 100%', 4, 1.0, 'inf'::DOUBLE))
+SELECT b.band, b.band_order::INT AS band_order, count(u.internship_id) AS internships
+FROM bands b LEFT JOIN u ON u.utilization > b.lo AND u.utilization <= b.hi
+GROUP BY b.band, b.band_order"""
+
+TOP_PREFERRED_COMPANIES_SQL = f"""
+SELECT company, mentions, rank::INT AS rank FROM (
+  SELECT company, count(*) AS mentions, row_number() OVER (ORDER BY count(*) DESC, company ASC) AS rank
+  FROM (SELECT trim(unnest(string_split(preferred_companies, ','))) AS company FROM ({_CURRENT_STUDENTS}))
+  WHERE company <> ''
+  GROUP BY company) WHERE rank <= 10"""
