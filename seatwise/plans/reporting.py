@@ -225,3 +225,59 @@ SELECT company, mentions, rank::INT AS rank FROM (
   FROM (SELECT trim(unnest(string_split(preferred_companies, ','))) AS company FROM ({_CURRENT_STUDENTS}))
   WHERE company <> ''
   GROUP BY company) WHERE rank <= 10"""
+
+# Edge white space as the library trims it (Unicode white space and the ASCII separator controls).
+_EDGE_WS = r"'^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$'"
+
+
+def _tokens_sql(column: str, table_sql: str, lower: bool) -> str:
+    text = f"lower({column})" if lower else column
+    return (f"SELECT regexp_replace(unnest(string_split({text}, ',')), {_EDGE_WS}, '', 'g') AS skill "
+            f"FROM ({table_sql}) WHERE {column} IS NOT NULL")
+
+
+TOP_DEMANDED_SKILLS_SQL = f"""
+SELECT skill, n, rank::INT AS rank FROM (
+  SELECT skill, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, skill ASC) AS rank
+  FROM ({_tokens_sql('skills_required', _CURRENT_INTERNSHIPS, True)}) WHERE length(skill) > 2
+  GROUP BY skill) WHERE rank <= 15"""
+
+TOP_STUDENT_SKILLS_SQL = f"""
+SELECT skill, n, rank::INT AS rank FROM (
+  SELECT skill, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, skill ASC) AS rank
+  FROM ({_tokens_sql('skills', _CURRENT_STUDENTS, False)})
+  GROUP BY skill) WHERE rank <= 20"""
+
+MATCH_QUALITY_SQL = """
+SELECT avg(similarity_score) AS mean_similarity, min(similarity_score) AS min_similarity,
+       max(similarity_score) AS max_similarity, stddev_samp(similarity_score) AS std_similarity,
+       coalesce((SELECT avg(success_probability) FROM placements), 0.5) AS mean_success,
+       count(*) FILTER (WHERE similarity_score >= 0.8) AS high_count,
+       count(*) FILTER (WHERE similarity_score < 0.5) AS low_count
+FROM placements WHERE similarity_score IS NOT NULL"""
+
+SIMILARITY_HISTOGRAM_SQL = """
+WITH v AS (SELECT similarity_score AS x FROM placements WHERE similarity_score IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30 AS width FROM v HAVING count(*) > 0),
+b AS (SELECT CASE WHEN r.hi = r.lo THEN 1 ELSE least(30, floor((v.x - r.lo) / r.width)::INT + 1) END AS bin
+      FROM v, r)
+SELECT g.bin::INT AS bin, r.lo + (g.bin - 1) * r.width AS lower, r.lo + g.bin * r.width AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
+FROM r, range(1, 31) g(bin)"""
+
+SUPPLY_DEMAND_SQL = f"""
+WITH s AS (SELECT count(DISTINCT id) AS n FROM ({_CURRENT_STUDENTS})),
+i AS (SELECT count(DISTINCT id) AS n, coalesce(sum({_SEATS}), 0) AS seats FROM ({_CURRENT_INTERNSHIPS}))
+SELECT CASE WHEN i.n = 0 THEN NULL ELSE round(s.n::DOUBLE / i.n, 2) END AS students_per_internship,
+       CASE WHEN i.seats = 0 THEN NULL ELSE round(s.n::DOUBLE / i.seats, 2) END AS students_per_seat,
+       CASE WHEN s.n = 0 THEN 0.0 ELSE least(1.0, i.seats::DOUBLE / s.n) END AS coverage
+FROM s, i"""
+
+DASHBOARD_REFRESH_SQL = f"""
+WITH s AS (SELECT count(DISTINCT id) AS n, avg(gpa) AS gpa FROM ({_CURRENT_STUDENTS})),
+i AS (SELECT count(DISTINCT id) AS n, coalesce(sum({_SEATS}), 0)::BIGINT AS seats,
+             count(*) FILTER (WHERE is_active IS NULL OR is_active) AS active FROM ({_CURRENT_INTERNSHIPS}))
+SELECT s.n AS total_students, i.n AS total_internships, i.seats AS total_seats, i.active AS active_internships,
+       s.gpa AS avg_gpa,
+       CASE WHEN s.n = 0 THEN 0.0 ELSE least(100.0, 100.0 * i.seats / s.n) END AS seat_coverage_pct
+FROM s, i"""
