@@ -138,3 +138,21 @@ WHERE student_id NOT IN (SELECT id FROM students WHERE id IS NOT NULL) GROUP BY
 UNION ALL
 SELECT 'internship', internship_id, count(*) FROM placements
 WHERE internship_id NOT IN (SELECT id FROM internships WHERE id IS NOT NULL) GROUP BY internship_id"""
+
+# Current applicant rows with the library's full tie-break: latest updated_at, then every other
+# column descending with nulls last, so rows tied on updated_at resolve the same way.
+_STUDENT_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "name", "email", "gpa", "skills", "education", "college", "location", "category", "past_internships",
+    "preferred_companies", "resume_score", "expected_stipend", "availability_start", "created_at"))
+LOAD_STUDENTS_SQL = f"""
+SELECT * FROM students WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, {_STUDENT_ORDER}) = 1"""
+
+_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+# Reference SQL (DuckDB dialect) for the lower-case skill tokens of each current applicant.
+TOKENIZE_SKILLS_SQL = f"""
+SELECT id, coalesce(list_filter(list_transform(string_split(lower(skills), ','),
+                    lambda t: regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g')), lambda t: t <> ''), [])
+         AS tokens
+FROM ({LOAD_STUDENTS_SQL})"""

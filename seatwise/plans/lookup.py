@@ -105,3 +105,14 @@ SELECT p.student_id, p.internship_id,
 FROM ({APPLIED_PAIRS_SQL}) p
 JOIN ({CURRENT_STUDENTS_SQL}) s ON s.id = p.student_id
 JOIN ({CURRENT_INTERNSHIPS_SQL}) i ON i.id = p.internship_id"""
+
+# Reference SQL (DuckDB dialect) for the first page of current applicants by id.
+PAGINATE_SQL = """
+SELECT position, id, name, email, category FROM (
+  SELECT row_number() OVER (ORDER BY id) AS position, id, name, email, category FROM (
+    SELECT * FROM students WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, name DESC NULLS LAST,
+                                email DESC NULLS LAST, gpa DESC NULLS LAST, skills DESC NULLS LAST,
+                                education DESC NULLS LAST, college DESC NULLS LAST, location DESC NULLS LAST,
+                                category DESC NULLS LAST) = 1))
+WHERE position BETWEEN 1 AND 100"""

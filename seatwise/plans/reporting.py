@@ -281,3 +281,30 @@ SELECT s.n AS total_students, i.n AS total_internships, i.seats AS total_seats,
        s.gpa AS avg_gpa,
        CASE WHEN s.n = 0 THEN 0.0 ELSE least(100.0, 100.0 * i.seats / s.n) END AS seat_coverage_pct
 FROM s, i"""
+
+DATASET_PROFILE_SQL = f"""
+WITH s AS (SELECT avg(gpa) AS gpa,
+                  avg(CASE WHEN skills IS NOT NULL THEN length(skills) - length(replace(skills, ',', '')) + 1 END)
+                    AS skills
+           FROM ({_CURRENT_STUDENTS})),
+i AS (SELECT count(DISTINCT id) AS n, avg(capacity) AS capacity,
+             avg(CASE WHEN isfinite(stipend) THEN stipend END) AS stipend,
+             avg(CASE WHEN skills_required IS NOT NULL
+                      THEN length(skills_required) - length(replace(skills_required, ',', '')) + 1 END) AS skills
+      FROM ({_CURRENT_INTERNSHIPS})),
+a AS (SELECT count(DISTINCT application_id) AS n FROM applications)
+SELECT s.gpa AS avg_gpa, i.capacity AS avg_capacity, i.stipend AS avg_stipend, s.skills AS avg_student_skills,
+       i.skills AS avg_required_skills, a.n AS total_applications,
+       CASE WHEN i.n = 0 THEN 0.0 ELSE a.n::DOUBLE / i.n END AS avg_applications_per_internship
+FROM s, i, a"""
+
+APPLICATION_COUNTS_SQL = f"""
+WITH m AS (
+  SELECT company, count(*) AS n FROM (
+    SELECT DISTINCT id, company FROM (
+      SELECT id, regexp_replace(unnest(string_split(preferred_companies, ',')), {_EDGE_WS}, '', 'g') AS company
+      FROM ({_CURRENT_STUDENTS}))
+    WHERE company <> '')
+  GROUP BY company)
+SELECT i.id, i.company, coalesce(m.n, 0) AS application_count
+FROM ({_CURRENT_INTERNSHIPS}) i LEFT JOIN m ON m.company = i.company"""
