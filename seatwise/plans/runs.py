@@ -205,6 +205,8 @@ def sample_rows(spark: SparkSession, tables_dir: str, n_students: int = 100, n_i
 def heuristic_allocation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-pairs heuristic candidates, greedy seats, and the saved results."""
     ts = TableSet(spark, tables_dir)
+    out = new_run_dir(spark, "heuristic_allocation_run")
+    ts.pin_current(f"{out}/current")
     top = cand.heuristic_candidates(ts.students, ts.internships, k=TOP_K_HEURISTIC)
     scored = alloc.materialize(cand.score_candidates(top, ts.students))
     taken = alloc.greedy_allocate(scored.select("student_id", "internship_id", "combined_score"),
@@ -212,7 +214,6 @@ def heuristic_allocation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = alloc.materialize(taken.join(scored.drop("rank"), ["student_id", "internship_id", "combined_score"])
                                .select("student_id", "internship_id", "similarity_score", "success_probability",
                                        "combined_score"))
-    out = new_run_dir(spark, "heuristic_allocation_run")
     rows = store.placement_rows(result, ts.placements, 1)
     rows.write.parquet(f"{out}/placements")
     placed = spark.read.parquet(f"{out}/placements")

@@ -97,6 +97,18 @@ class TableSet:
         """Current position rows, one per id."""
         return current_rows(self.raw("internships"))
 
+    def pin_current(self, folder: str) -> None:
+        """Write the current applicant and position rows under ``folder`` and read them from there.
+
+        Choosing the current row of each id is a shuffle over whole rows.  A job
+        that uses the current tables many times pays it once this way, and its
+        later scans read only the columns they need from the written Parquet.
+        """
+        for name, rows in (("students", self.students), ("internships", self.internships)):
+            rows.write.parquet(f"{folder}/{name}")
+        self.__dict__["students"] = self.spark.read.parquet(f"{folder}/students")
+        self.__dict__["internships"] = self.spark.read.parquet(f"{folder}/internships")
+
     @cached_property
     def student_keys(self) -> DataFrame:
         """``id`` of every current applicant, read from the id column alone.
