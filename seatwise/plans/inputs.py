@@ -156,3 +156,25 @@ SELECT id, coalesce(list_filter(list_transform(string_split(lower(skills), ','),
                     lambda t: regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g')), lambda t: t <> ''), [])
          AS tokens
 FROM ({LOAD_STUDENTS_SQL})"""
+
+_INTERNSHIP_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "company", "title", "skills_required", "capacity", "location", "reserved_for", "description",
+    "duration_months", "stipend", "is_active", "company_tier", "work_mode", "min_gpa", "application_deadline",
+    "created_at"))
+LOAD_INTERNSHIPS_SQL = f"""
+SELECT * FROM internships WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, {_INTERNSHIP_ORDER}) = 1"""
+
+
+def _normalized_sql(column: str) -> str:
+    expand = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in text.SKILL_ABBREVIATIONS.items())
+    pieces = (f"list_filter(list_transform(regexp_split_to_array(lower({column}), '[,;|\\n]'), "
+              f"lambda t: regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g')), lambda t: t <> '')")
+    return f"coalesce(array_to_string(list_transform({pieces}, lambda t: CASE t {expand} ELSE t END), ' '), '')"
+
+
+# Reference SQL (DuckDB dialect) for the encoder-ready skill text of every owner.
+NORMALIZE_SKILLS_SQL = f"""
+SELECT 'student' AS owner_kind, id AS owner_id, {_normalized_sql('skills')} AS normalized FROM ({LOAD_STUDENTS_SQL})
+UNION ALL
+SELECT 'internship', id, {_normalized_sql('skills_required')} FROM ({LOAD_INTERNSHIPS_SQL})"""

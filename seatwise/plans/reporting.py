@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.operators import analytics as an
 from seatwise.plans.common import applied_scores, applied_top
 from seatwise.session import new_run_dir
+from seatwise.plans.inputs import LOAD_INTERNSHIPS_SQL, LOAD_STUDENTS_SQL
 from seatwise.sources.tables import TableSet
 
 
@@ -308,3 +309,29 @@ WITH m AS (
   GROUP BY company)
 SELECT i.id, i.company, coalesce(m.n, 0) AS application_count
 FROM ({_CURRENT_INTERNSHIPS}) i LEFT JOIN m ON m.company = i.company"""
+
+ALLOCATION_STATISTICS_SQL = f"""
+WITH j AS (SELECT p.similarity_score, p.success_probability, s.category, i.company FROM placements p
+           JOIN ({_CURRENT_STUDENTS}) s ON s.id = p.student_id
+           JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = p.internship_id)
+SELECT 'all' AS level, NULL::VARCHAR AS value,
+       CASE WHEN (SELECT count(*) FROM j) = 0 THEN 0 ELSE (SELECT count(*) FROM placements) END AS n,
+       (SELECT avg(similarity_score) FROM j) AS avg_similarity, (SELECT avg(success_probability) FROM j) AS avg_success
+UNION ALL
+SELECT 'category', category, count(*), avg(similarity_score), avg(success_probability) FROM j GROUP BY category
+UNION ALL
+SELECT 'company', company, count(*), avg(similarity_score), avg(success_probability) FROM j GROUP BY company"""
+
+VALUE_DISTRIBUTIONS_SQL = f"""
+WITH s AS ({LOAD_STUDENTS_SQL}), i AS ({LOAD_INTERNSHIPS_SQL}),
+v AS (SELECT 'students' AS table_name, 'category' AS column_name, category AS value FROM s
+      UNION ALL SELECT 'students', 'location', location FROM s
+      UNION ALL SELECT 'students', 'past_internships', past_internships::VARCHAR FROM s
+      UNION ALL SELECT 'internships', 'company', company FROM i
+      UNION ALL SELECT 'internships', 'title', title FROM i
+      UNION ALL SELECT 'internships', 'company_tier', company_tier FROM i
+      UNION ALL SELECT 'internships', 'work_mode', work_mode FROM i
+      UNION ALL SELECT 'internships', 'reserved_for', reserved_for FROM i)
+SELECT table_name, column_name, value, count(*) AS n,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY table_name, column_name) AS share
+FROM v WHERE value IS NOT NULL GROUP BY table_name, column_name, value"""
