@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import logging
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.numeric import seats
 from seatwise.operators import candidates as cand
+from seatwise.operators.allocation import AllocationReport
+from seatwise.session import new_run_dir
 from seatwise.sources.tables import TableSet
 
+log = logging.getLogger(__name__)
+
 TOP_K_OPTIMIZER = 30
 TOP_K_HEURISTIC = 15
 
@@ -37,3 +45,21 @@ def integer_weight(similarity: str = "similarity_score", success: str = "success
     p = F.when(F.col(success) < 0, F.ceil(F.col(success) * F.lit(10000.0))).otherwise(p)
     blended = F.lit(0.6) * s.cast("double") + F.lit(0.4) * p.cast("double")
     return F.when(blended < 0, F.ceil(blended)).otherwise(F.floor(blended)).cast("long")
+
+
+def record_report(spark: SparkSession, job: str, report: AllocationReport) -> str:
+    """Log an allocation report and write it as one JSON row to a fresh run folder; returns the folder.
+
+    The row holds the method, status, rounds, total, upper bound, gap, whether
+    the method fell back, and the method's details as a JSON string.
+    """
+    row = asdict(report)
+    row["details"] = json.dumps(row["details"], default=str)
+    folder = new_run_dir(spark, job)
+    schema = ("method string, rounds int, status string, total double, upper_bound double, gap double, "
+              "fallback boolean, details string")
+    values = (row["method"], row["rounds"], row["status"], row["total"], row["upper_bound"], row["gap"],
+              row["fallback"], row["details"])
+    spark.createDataFrame([values], schema).coalesce(1).write.json(f"{folder}/report", ignoreNullFields=False)
+    log.info("%s: %s", job, row)
+    return folder

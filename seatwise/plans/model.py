@@ -12,7 +12,7 @@ from seatwise.operators import features as fx
 from seatwise.operators import model as ml
 from seatwise.operators import vectors as vec
 from seatwise.operators.allocation import materialize
-from seatwise.session import checkpoint_root
+from seatwise.session import checkpoint_root, new_run_dir
 from seatwise.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
@@ -89,10 +89,16 @@ def synthetic_labels(spark: SparkSession, tables_dir: str, seed: int = ml.LABEL_
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Z-scores of the 24 features; the fitted statistics are stored for scoring."""
+    """Z-scores of the 24 features; the fitted means and deviations are stored for scoring.
+
+    The statistics are written to the run's folder and applied from there, so a
+    later scoring job can read exactly what these scores used.
+    """
     ts = TableSet(spark, tables_dir)
     feats = feature_table(ts)
-    stats = materialize(fx.fit_standardizer(feats))
+    out = new_run_dir(spark, "standardize_features")
+    fx.fit_standardizer(feats).write.parquet(f"{out}/scaler")
+    stats = spark.read.parquet(f"{out}/scaler")
     return fx.apply_standardizer(feats, stats).select("student_id", "internship_id", "scaled")
 
 

@@ -19,7 +19,7 @@ from seatwise.operators import allocation as alloc
 from seatwise.operators import candidates as cand
 from seatwise.operators import lookup as lk
 from seatwise.operators import store
-from seatwise.plans.common import TOP_K_HEURISTIC, applied_top, integer_weight, seat_table
+from seatwise.plans.common import TOP_K_HEURISTIC, applied_top, integer_weight, record_report, seat_table
 from seatwise.session import new_run_dir
 from seatwise.sources.tables import TableSet
 
@@ -71,9 +71,8 @@ def quota_allocate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seats under capacity, reserved seats and quota bands; empty when infeasible."""
     ts = TableSet(spark, tables_dir)
     report = alloc.AllocationReport(method="quota")
-    out = run_quota(ts, report)
-    log.info("quota allocation: status=%s total=%s bound=%s gap=%s", report.status, report.total,
-             report.upper_bound, report.gap)
+    out = alloc.materialize(run_quota(ts, report))
+    record_report(spark, "quota_allocate", report)
     return out
 
 
