@@ -222,7 +222,7 @@ def heuristic_allocation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_cat = (ts.students.join(placed.select(F.col("student_id").alias("id")).distinct()
                                .withColumn("_p", F.lit(1)), "id", "left")
               .groupBy("category").agg(F.count("*").alias("students"), F.count("_p").alias("placed")))
-    by_cat.coalesce(1).write.json(f"{out}/summary_by_category")
+    by_cat.coalesce(1).write.option("ignoreNullFields", "false").json(f"{out}/summary_by_category")
     return result
 
 
