@@ -178,3 +178,35 @@ NORMALIZE_SKILLS_SQL = f"""
 SELECT 'student' AS owner_kind, id AS owner_id, {_normalized_sql('skills')} AS normalized FROM ({LOAD_STUDENTS_SQL})
 UNION ALL
 SELECT 'internship', id, {_normalized_sql('skills_required')} FROM ({LOAD_INTERNSHIPS_SQL})"""
+
+_DEGREE_SQL = """CASE WHEN education IS NULL THEN ''
+  WHEN contains(lower(education), 'm.tech') OR contains(lower(education), 'master')
+       OR contains(lower(education), 'mca') OR contains(lower(education), 'mba') THEN ' advanced degree graduate level'
+  WHEN contains(lower(education), 'b.tech') OR contains(lower(education), 'bachelor')
+       OR contains(lower(education), 'bca') OR contains(lower(education), 'b.sc') THEN ' undergraduate bachelor degree'
+  ELSE '' END"""
+_EXPERIENCE_SQL = """CASE WHEN coalesce(past_internships, 0) > 2 THEN ' experienced multiple internships'
+  WHEN coalesce(past_internships, 0) > 0 THEN ' some internship experience' ELSE ' entry level fresher' END"""
+_ACADEMIC_SQL = """CASE WHEN gpa >= 8.5 THEN ' high achiever excellent academic'
+  WHEN gpa >= 7.0 THEN ' good academic performance' ELSE '' END"""
+
+# Reference SQL (DuckDB dialect) for the applicant and position profile texts.
+STUDENT_PROFILE_TEXT_SQL = f"""
+SELECT id, {_normalized_sql('skills')} || {_DEGREE_SQL} || {_EXPERIENCE_SQL} || {_ACADEMIC_SQL} AS profile_text
+FROM ({LOAD_STUDENTS_SQL})"""
+
+INTERNSHIP_PROFILE_TEXT_SQL = f"""
+SELECT id, {_normalized_sql('skills_required')} || ' ' || coalesce(lower(title), '') || ' '
+           || coalesce(lower(company), '') AS profile_text
+FROM ({LOAD_INTERNSHIPS_SQL})"""
+
+# Reference SQL (DuckDB dialect) for display-safe position rows.
+CLEAN_INTERNSHIPS_SQL = f"""
+SELECT id, coalesce(company, 'Unknown') AS company, coalesce(title, 'Unknown Position') AS title,
+       coalesce(skills_required, '') AS skills_required, coalesce(capacity, 1) AS capacity,
+       coalesce(location, 'Unknown') AS location, reserved_for, coalesce(description, '') AS description,
+       coalesce(duration_months, 3) AS duration_months,
+       CASE WHEN isfinite(coalesce(stipend, 0.0)) THEN coalesce(stipend, 0.0) ELSE 0.0 END AS stipend,
+       is_active, coalesce(company_tier, 'tier_3') AS company_tier, coalesce(work_mode, 'On-site') AS work_mode,
+       min_gpa, application_deadline, created_at, updated_at
+FROM ({LOAD_INTERNSHIPS_SQL})"""
