@@ -210,3 +210,13 @@ SELECT id, coalesce(company, 'Unknown') AS company, coalesce(title, 'Unknown Pos
        is_active, coalesce(company_tier, 'tier_3') AS company_tier, coalesce(work_mode, 'On-site') AS work_mode,
        min_gpa, application_deadline, created_at, updated_at
 FROM ({LOAD_INTERNSHIPS_SQL})"""
+
+# Reference SQL (DuckDB dialect) for display-safe applicant rows.
+CLEAN_STUDENTS_SQL = f"""
+SELECT id, coalesce(name, 'Unknown') AS name, coalesce(email, 'unknown@email.com') AS email,
+       CASE WHEN isfinite(coalesce(gpa, 0.0)) THEN coalesce(gpa, 0.0) ELSE 0.0 END AS gpa,
+       coalesce(skills, '') AS skills, coalesce(education, 'Unknown') AS education, coalesce(college, '') AS college,
+       coalesce(location, 'Unknown') AS location, coalesce(category, 'general') AS category,
+       coalesce(past_internships, 0) AS past_internships, coalesce(preferred_companies, '') AS preferred_companies,
+       resume_score, expected_stipend, availability_start, created_at, updated_at
+FROM ({LOAD_STUDENTS_SQL})"""
