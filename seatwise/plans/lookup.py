@@ -116,3 +116,19 @@ SELECT position, id, name, email, category FROM (
                                 education DESC NULLS LAST, college DESC NULLS LAST, location DESC NULLS LAST,
                                 category DESC NULLS LAST) = 1))
 WHERE position BETWEEN 1 AND 100"""
+
+
+def _search_sql(table_sql: str, query: str, columns: list[str], keep: list[str]) -> str:
+    pattern = "%" + query.replace("'", "''") + "%"
+    hits = " OR ".join(f"lower(upper({c})) LIKE lower(upper('{pattern}'))" for c in columns)
+    return f"SELECT {', '.join(keep)} FROM ({table_sql}) WHERE {hits}"
+
+
+# Reference SQL (DuckDB dialect) for the default searches over current applicants and positions.
+_CURRENT_INTERNSHIPS_SQL = ("SELECT * FROM internships "
+                            "QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1")
+SEARCH_STUDENTS_SQL = _search_sql(CURRENT_STUDENTS_SQL, DEFAULT_STUDENT_QUERY, ["name", "email", "skills"],
+                                  ["id", "name", "email", "skills"])
+SEARCH_INTERNSHIPS_SQL = _search_sql(_CURRENT_INTERNSHIPS_SQL, DEFAULT_INTERNSHIP_QUERY,
+                                     ["company", "title", "skills_required", "location"],
+                                     ["id", "company", "title", "skills_required", "location"])
