@@ -257,3 +257,19 @@ UNION ALL
 SELECT 'internship', id, NULL::INT,
        CASE WHEN coalesce(capacity, 0) <= 3 THEN 0 WHEN capacity <= 6 THEN 1 ELSE 2 END
 FROM ({_CURRENT_INTERNSHIPS})"""
+
+MINMAX_FEATURES_SQL = f"""
+WITH p AS (
+  SELECT a.student_id, a.internship_id, s.gpa, i.capacity
+  FROM (SELECT DISTINCT student_id, internship_id FROM applications) a
+  JOIN ({_CURRENT_STUDENTS}) s ON s.id = a.student_id
+  JOIN ({_CURRENT_INTERNSHIPS}) i ON i.id = a.internship_id),
+c AS (SELECT p.*, count(*) OVER (PARTITION BY internship_id) AS competition FROM p),
+r AS (SELECT min(gpa) AS g0, max(gpa) AS g1, min(capacity) AS c0, max(capacity) AS c1,
+             min(competition) AS k0, max(competition) AS k1 FROM c)
+SELECT student_id, internship_id,
+       CASE WHEN gpa IS NULL OR g1 = g0 THEN 0.0 ELSE (gpa - g0) / (g1 - g0) END AS gpa_normalized,
+       CASE WHEN capacity IS NULL OR c1 = c0 THEN 0.0 ELSE (capacity::DOUBLE - c0) / (c1 - c0) END
+         AS capacity_normalized,
+       CASE WHEN k1 = k0 THEN 0.0 ELSE (competition::DOUBLE - k0) / (k1 - k0) END AS competition_normalized
+FROM c, r"""
