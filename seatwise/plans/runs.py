@@ -20,6 +20,7 @@ from seatwise.operators import candidates as cand
 from seatwise.operators import lookup as lk
 from seatwise.operators import store
 from seatwise.plans.common import TOP_K_HEURISTIC, applied_top, integer_weight, record_report, seat_table
+from seatwise.plans.matching import HEURISTIC_EDGES_SQL, greedy_walk_sql
 from seatwise.session import new_run_dir
 from seatwise.sources.tables import TableSet
 
@@ -263,3 +264,9 @@ RUN_HISTORY_SQL = """
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY created_at DESC, id ASC)::INT AS position, * FROM run_metrics)
 WHERE position <= 10"""
+
+
+# Reference SQL (DuckDB dialect): the heuristic run's seats, greedy over each student's 15 best positions.
+HEURISTIC_ALLOCATION_RUN_SQL = greedy_walk_sql(
+    HEURISTIC_EDGES_SQL, "combined_score",
+    "e.student_id, e.internship_id, e.similarity_score, e.success_probability, e.combined_score")
