@@ -36,6 +36,9 @@ respond reply replies disqus sidebar side menu nav navbar navigation breadcrumb
 copyright cookie cookies consent notice notices popup modal newsletter subscribe signup login share sharing social
 related recommended widget toolbar pagination pager search form complementary contentinfo alert dialog""".split())
 
+LANDMARK = 20.0
+THRESHOLD = 0.08
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
                     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
 _PART = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -109,37 +112,46 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
+def neighbourhood(path: tuple[str, ...], held: dict[tuple[str, ...], np.ndarray]) -> np.ndarray:
+    """Text and punctuation of the element around a path, or of a farther one at a discount.
+
+    Elements without a meaning of their own (div) and the whole page only count as direct parents and not at all.
+    """
+    best = np.zeros(2)
+    for distance in range(1, len(path)):
+        around = path[:-distance]
+        if around[-1] not in ("html", "body") and (distance == 1 or around[-1] != "div"):
+            best = np.maximum(best, held[around] * 0.5 * 0.7 ** (distance - 1))
+    return best
+
+
 def content_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
     """Fused score of every tag path: text per node times punctuation per node, smoothed along the tree.
 
-    Smoothing adds to each path half of what its parent element holds in all, so a
-    headline or a one-word paragraph shares the score of the article around it.
+    Smoothing adds part of what the surrounding element holds, so a headline or a
+    one-word paragraph shares the score of the article around it.  Paths inside an
+    article or main element count ``LANDMARK`` times as much.
     """
     nodes: dict[tuple[str, ...], np.ndarray] = {}
     held: dict[tuple[str, ...], np.ndarray] = {}
     for path, text in blocks:
-        amount = np.array([1.0, len(text), 1.0 + len(_MARKS.findall(text))])
+        amount = np.array([len(text), 1.0 + len(_MARKS.findall(text)), 1.0])
         nodes[path] = nodes.get(path, 0) + amount
-        for depth in range(len(path)):
-            held[path[:depth]] = held.get(path[:depth], 0) + amount
+        for depth in range(1, len(path)):
+            held[path[:depth]] = held.get(path[:depth], 0) + amount[:2]
     scores = {}
-    for path, (count, size, marks) in nodes.items():
-        _, near_size, near_marks = held.get(path[:-1], (0, 0, 0))
-        scores[path] = float(np.sqrt((size / count + near_size / 2) * (marks / count + near_marks / 2)))
+    for path, sums in nodes.items():
+        size, marks = sums[:2] / sums[2] + neighbourhood(path, held)
+        scores[path] = float(np.sqrt(size * marks)) * (LANDMARK if "article" in path or "main" in path else 1)
     return scores
 
 
-def main_text(page: str | None, threshold: float = 0.2) -> str:
+def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article of a page: its blocks, each on one line; empty for a null or empty page.
 
     A path counts as content if its score is at least ``threshold`` times the best.
-    Where the page has an article or main element, only paths inside one compete,
-    and all of them are content.
     """
     blocks = text_blocks(page or "")
-    marked = [b for b in blocks if "article" in b[0] or "main" in b[0]]
-    if marked:
-        return "\n".join(text for _, text in marked)
     scores = content_scores(blocks)
     least = threshold * max(scores.values(), default=0.0)
     return "\n".join(text for path, text in blocks if scores[path] >= least)

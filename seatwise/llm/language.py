@@ -101,15 +101,19 @@ def learn_prototypes(docs: DataFrame, usable: Column, per_language: int = TEXTS_
     return {lang: v / max(float(np.linalg.norm(v)), 1e-9) for lang, v in sorted(vectors.items())}
 
 
-def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text",
+                      keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the cosine with the best prototype (0 to 1), to every row.
 
+    ``keep`` names the columns to return beside these; by default all of them.
+
     A null text, a text without letters and every text when there are no
     prototypes get ``und`` with score 0.  Equal cosines go to the first
     language in alphabetical order.  Columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
-    kept = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score")
+    keep = docs.columns if keep is None else keep
     names = list(prototypes)
     matrix = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
 
@@ -122,11 +126,11 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
                 best = int(np.argmax(cosines)) if cosines is not None else -1
                 found.append(names[best] if best >= 0 else UNKNOWN)
                 scores.append(min(1.0, max(0.0, float(cosines[best]))) if best >= 0 else 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                                             names=[*keep, "lang_pred", "score"])
 
-    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return kept.mapInArrow(predict, schema)
+    schema = StructType([*(docs.schema[c] for c in keep), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.mapInArrow(predict, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -137,5 +141,5 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred and score."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
-    found = identify_language(docs.select("doc_id", "text"), learn_prototypes(docs, ~held_out()))
+    found = identify_language(docs.select("doc_id", "text"), learn_prototypes(docs, ~held_out()), keep=["doc_id"])
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -40,7 +40,7 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", weights: Sequence[float]
     """
     one = "slot__one"
     placed = docs.drop("shard", "slot").withColumn("shard", rendezvous([key], weights)).withColumn(one, F.lit(1))
-    return running_total(placed, "shard", one, [key], "slot").drop(one)
+    return running_total(placed, "shard", one, [key], "slot").select(*docs.drop("shard", "slot").columns, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -128,10 +128,19 @@ def build_automaton(terms: Sequence[str], edits: int = 1, exact_below: int = 5)
     return Automaton(steps, accepts)
 
 
+def typographic(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to typographic punctuation: U+0080 to U+00BF and U+2000 to U+203F."""
+    marks = np.zeros(len(data) + 2, bool)
+    for lead in (np.flatnonzero(data == 0xC2), np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))):
+        marks[lead] = marks[lead + 1] = True
+        marks[lead[data[lead] == 0xE2] + 2] = True
+    return marks[:-2]
+
+
 def match_words(automaton: Automaton, words: Words) -> np.ndarray:
-    """What the automaton says about each word, without the ASCII punctuation around it."""
+    """What the automaton says about each word, without the punctuation around it."""
     data = words.data
-    plain = (data >= 128) | ((data >= 48) & (data <= 57)) | ((data >= 97) & (data <= 122))
+    plain = ((data >= 128) & ~typographic(data)) | ((data >= 48) & (data <= 57)) | ((data >= 97) & (data <= 122))
     solid = np.concatenate([[0], np.cumsum(plain)])
     at = np.flatnonzero(plain)
     result = np.zeros(len(words.starts), np.int8)
