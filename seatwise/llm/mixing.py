@@ -131,4 +131,5 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     plan = curriculum(docs.select("doc_id", "source", word_count().alias("size")))
-    return plan.orderBy(F.array_min("positions").asc_nulls_last())
+    # The second key spreads the documents that the mix leaves out.
+    return plan.orderBy(F.array_min("positions").asc_nulls_last(), F.xxhash64("doc_id"))
