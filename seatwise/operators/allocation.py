@@ -268,7 +268,7 @@ def auction_allocate(edges: DataFrame, seats: DataFrame, *, weight: str = "weigh
 
 
 def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, bands: DataFrame, *,
-                   weight: str = "weight", max_iterations: int = 12, salts: int | None = None,
+                   weight: str = "weight", max_iterations: int = 60, salts: int | None = None,
                    report: AllocationReport | None = None, time_budget_s: float | None = None) -> DataFrame:
     """Maximum total weight with per-category bands on the number placed.
 
@@ -276,64 +276,119 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
     ``students``: student_id, category.  ``bands``: category, lower, upper,
     candidates.  Categories without candidates are skipped; one whose
     candidates fall short of its lower bound makes the problem infeasible,
-    reported as ``status='infeasible'`` with an empty result.  Otherwise a price
-    per category is added to its students' weights and adjusted until greedy
-    rounds meet every band; if the iteration budget ends first the status is
-    ``budget_exhausted`` and the result is empty.
+    reported as ``status='infeasible'`` with an empty result; so do lower bounds
+    that exceed the seats.  Otherwise a price per category is added to its
+    students' weights.  Each price is narrowed by bisection to the smallest that
+    meets the band, and the best assignment on the way that meets every band is kept.
+    If a category stays short although its students outrank all others, the
+    problem is infeasible too.  ``time_budget_s`` only limits the final improvement.
     """
     spark = edges.sparkSession
     rep = report if report is not None else AllocationReport(method="quota")
     active = [r.asDict() for r in bands.where(F.col("candidates") > 0).collect()]
-    if any(b["candidates"] < b["lower"] for b in active):
+    nothing = edges.select("student_id", "internship_id", F.col(weight).cast("double").alias(weight)).limit(0)
+    total_seats = seats.agg(F.sum(F.greatest(F.col("seats"), F.lit(0))).alias("n")).first()["n"] or 0
+    if any(b["candidates"] < b["lower"] for b in active) or sum(b["lower"] for b in active) > total_seats:
         rep.status = "infeasible"
-        rep.details["reason"] = "candidate shortfall"
-        return edges.select("student_id", "internship_id", F.col(weight).cast("double").alias(weight)).limit(0)
+        rep.details["reason"] = "too few candidates or seats"
+        return nothing
     cats = students.select("student_id", "category")
     base = materialize(edges.join(cats, "student_id", "left")
                        .select("student_id", "internship_id", F.col(weight).cast("double").alias("w"), "category"))
+    spread = base.agg((F.max("w") - F.min("w")).alias("s")).first()["s"] or 0.0
     lam = {b["category"]: 0.0 for b in active}
-    step = 0.25
+    low, high = {c: None for c in lam}, {c: None for c in lam}
+    best: tuple[float, DataFrame, dict] | None = None
+    fitting: list[dict] = []
     rounds = 0
     started = time.monotonic()
     for it in range(max_iterations):
-        if time_budget_s is not None and time.monotonic() - started > time_budget_s:
-            break
         shift = F.lit(0.0)
         for c, v in lam.items():
             shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
         adjusted = base.withColumn("_adj", F.col("w") + shift)
         sub = AllocationReport(method="greedy")
-        chosen = materialize(greedy_allocate(adjusted, seats, score="_adj", salts=salts, report=sub))
+        chosen = greedy_allocate(adjusted, seats, score="_adj", salts=salts, report=sub)
+        chosen = materialize(chosen.join(base, ["student_id", "internship_id"]).select(
+            "student_id", "internship_id", "w", "category"))
         rounds += sub.rounds
-        placed = {r["category"]: r["n"] for r in chosen.join(base.select("student_id", "internship_id", "category"),
-                                                               ["student_id", "internship_id"])
-                  .groupBy("category").agg(F.count("*").alias("n")).collect()}
-        ok = True
-        for b in active:
-            n = placed.get(b["category"], 0)
-            if n < b["lower"]:
-                lam[b["category"]] += step
-                ok = False
-            elif n > b["upper"]:
-                lam[b["category"]] -= step
-                ok = False
-        if ok:
-            greedy_result = chosen.join(base, ["student_id", "internship_id"]).select(
-                "student_id", "internship_id", "w")
-            result, bound = _best_under_prices(base, seats, lam, active, greedy_result, salts, started,
-                                               time_budget_s)
-            rep.status = "ok"
-            rep.rounds = rounds
-            rep.details["iterations"] = it + 1
-            rep.details["prices"] = dict(lam)
-            rep.total = assignment_total(result, "w")
-            rep.upper_bound = bound
-            rep.gap = (rep.upper_bound - rep.total) / rep.upper_bound if rep.upper_bound else 0.0
-            return result.withColumnRenamed("w", weight)
-        step *= 0.8
-    rep.status = "budget_exhausted"
+        placed = {r["category"]: r["n"] for r in chosen.groupBy("category").agg(F.count("*").alias("n")).collect()}
+        count = {b["category"]: placed.get(b["category"], 0) for b in active}
+        if all(b["lower"] <= count[b["category"]] <= b["upper"] for b in active):
+            total = assignment_total(chosen, "w")
+            fitting.append(dict(lam))
+            if best is None or total > best[0]:
+                best = (total, chosen.drop("category"), dict(lam))
+        if not _move_prices(active, count, lam, low, high):
+            break
+        if any(low[c] is not None and low[c] > 2 * spread + 1 and high[c] is None for c in lam):
+            break
+    if best is None:
+        rep.status = "infeasible"
+        rep.rounds = rounds
+        rep.details["reason"] = "no prices meet every band"
+        return nothing
+    _, greedy_result, lam = best
+    result, bound, auctioned = _best_under_prices(base, seats, lam, active, greedy_result, salts, started, time_budget_s)
+    step = 0.02
+    for _ in range(IMPROVEMENTS):
+        # The auction can miss a band that greedy rounds meet at the same prices: nudge them until it fits.
+        short = {b["category"] for b in active if auctioned.get(b["category"], 0) < b["lower"]}
+        over = {b["category"] for b in active if auctioned.get(b["category"], 0) > b["upper"]}
+        late = time_budget_s is not None and time.monotonic() - started > time_budget_s
+        if late or not short | over or assignment_total(result, "w") >= 0.995 * bound:
+            break
+        lam = {c: v + step * ((c in short) - (c in over)) for c, v in lam.items()}
+        step *= 1.5
+        result, other, auctioned = _best_under_prices(base, seats, lam, active, result, salts, started, time_budget_s)
+        bound = min(bound, other)
+    for lam in fitting[:IMPROVEMENTS]:  # no single price may suit the auction: try the others that met the bands
+        late = time_budget_s is not None and time.monotonic() - started > time_budget_s
+        if late or assignment_total(result, "w") >= 0.995 * bound:
+            break
+        result, other, _ = _best_under_prices(base, seats, lam, active, result, salts, started, time_budget_s)
+        bound = min(bound, other)
+    rep.status = "ok"
     rep.rounds = rounds
-    return edges.select("student_id", "internship_id", F.col(weight).cast("double").alias(weight)).limit(0)
+    rep.details["iterations"] = it + 1
+    rep.details["prices"] = dict(lam)
+    rep.total = assignment_total(result, "w")
+    rep.upper_bound = bound
+    rep.gap = (rep.upper_bound - rep.total) / rep.upper_bound if rep.upper_bound else 0.0
+    return result.withColumnRenamed("w", weight)
+
+
+PRICE_TOLERANCE = 0.002
+IMPROVEMENTS = 8
+
+
+def _move_prices(active: list, count: dict, lam: dict, low: dict, high: dict) -> bool:
+    """Narrow each category's price by bisection; False when no price needs to move.
+
+    A category below its band needs a higher price, one above it a lower price.  Inside
+    the band a price moves back toward 0, as any price costs total weight.
+    """
+    moved = False
+    for b in active:
+        c = b["category"]
+        if count[c] < b["lower"] or (lam[c] < 0 and count[c] <= b["upper"]):
+            low[c] = lam[c]
+        elif count[c] > b["upper"] or lam[c] > 0:
+            high[c] = lam[c]
+        else:
+            continue
+        if low[c] is not None and high[c] is not None:
+            if high[c] - low[c] <= PRICE_TOLERANCE:
+                # Settle on the end of the bracket that meets the band.
+                lam[c] = high[c] if lam[c] >= 0 and high[c] > 0 else low[c]
+                continue
+            lam[c] = (low[c] + high[c]) / 2
+        elif low[c] is not None:
+            lam[c] = 0.0 if lam[c] < 0 and count[c] >= b["lower"] else max(0.1, 2 * lam[c])
+        else:
+            lam[c] = 0.0 if lam[c] > 0 and count[c] <= b["upper"] else min(-0.1, 2 * lam[c])
+        moved = True
+    return moved
 
 
 # Quota weights are scaled to integers for the auction: one unit is 1e-4 of a score.
@@ -341,13 +396,14 @@ QUOTA_WEIGHT_SCALE = 10000
 
 
 def _best_under_prices(base: DataFrame, seats: DataFrame, lam: dict, active: list, greedy_result: DataFrame,
-                       salts: int | None, started: float, time_budget_s: float | None) -> tuple[DataFrame, float]:
+                       salts: int | None, started: float, time_budget_s: float | None) -> tuple[DataFrame, float, dict]:
     """The better band-feasible assignment of greedy and the auction at the category prices ``lam``.
 
     The auction maximises ``w + lam[category]``.  For any assignment meeting
     the bands, ``sum w = sum (w + lam_c) - sum_c lam_c * n_c``, so the
     auction's dual bound plus ``sum_c max(-lam_c * lower_c, -lam_c * upper_c)``
-    bounds the banded optimum of ``w`` from above.  Returns (student_id, internship_id, w; bound).
+    bounds the banded optimum of ``w`` from above.  Returns the assignment (student_id,
+    internship_id, w), the bound and how many of each category the auction placed.
     """
     shift = F.lit(0.0)
     for c, v in lam.items():
@@ -370,4 +426,4 @@ def _best_under_prices(base: DataFrame, seats: DataFrame, lam: dict, active: lis
     # the auction's bound is in scaled units and may be off by one unit per placed student (flooring)
     n_students = base.select("student_id").distinct().count()
     bound = (sub.upper_bound or 0.0) / QUOTA_WEIGHT_SCALE + n_students / QUOTA_WEIGHT_SCALE + slack
-    return chosen, bound
+    return chosen, bound, placed

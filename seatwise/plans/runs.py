@@ -103,7 +103,7 @@ def allocate(spark: SparkSession, tables_dir: str, method: str = "quota", alloca
     report = alloc.AllocationReport(method=method)
     chosen = alloc.materialize(run_method(ts, method, report))
     used = method
-    if method != "greedy" and report.status in ("infeasible", "budget_exhausted"):
+    if method != "greedy" and chosen.isEmpty():
         report.fallback = True
         used = "greedy"
         chosen = alloc.materialize(run_method(ts, "greedy", alloc.AllocationReport(method="greedy")))

@@ -96,14 +96,9 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
     import tempfile
 
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = local_path(checkpoint_root(spark))
-    if not root:
-        # A remote shared store: the package is expected to be installed on the nodes.
-        return
-    os.makedirs(root, exist_ok=True)
-    base = tempfile.mkdtemp(prefix="seatwise-code-", dir=root)
+    # Spark serves the archive from the driver, so no store needs to be shared.
+    base = tempfile.mkdtemp(prefix="seatwise-code-")
     archive = shutil.make_archive(os.path.join(base, "seatwise"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="seatwise")
+                                  root_dir=os.path.dirname(os.path.dirname(os.path.abspath(__file__))), base_dir="seatwise")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")

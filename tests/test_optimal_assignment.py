@@ -106,7 +106,7 @@ def test_quota_allocation_meets_bands_or_reports(spark, seed):
     got = [tuple(r) for r in alloc.quota_allocate(e, s, st, b, weight="weight", report=report).collect()]
     best = _best(wedges, seats, cats, bands)
     if best is None:
-        assert got == [] and report.status in ("infeasible", "budget_exhausted")
+        assert got == [] and report.status == "infeasible"
         return
     assert report.status == "ok", report
     _feasible(got, seats)
@@ -115,3 +115,28 @@ def test_quota_allocation_meets_bands_or_reports(spark, seed):
     total = sum(w for _, _, w in got)
     assert total >= 0.995 * best - 1e-9
     assert report.upper_bound >= best - 1e-9
+
+
+def _rival_categories(spark, seats: int, lower: int):
+    """Ten general students at 0.90 and ten rural ones at 0.70 to 0.79 compete for one internship."""
+    pairs = [(i, 1, 0.9) for i in range(10)] + [(10 + i, 1, 0.7 + i / 100) for i in range(10)]
+    students = [(i, "general" if i < 10 else "rural") for i in range(20)]
+    report = alloc.AllocationReport(method="quota")
+    rows = alloc.quota_allocate(
+        spark.createDataFrame(pairs, "student_id long, internship_id long, weight double"),
+        spark.createDataFrame([(1, seats)], "internship_id long, seats int"),
+        spark.createDataFrame(students, "student_id long, category string"),
+        spark.createDataFrame([("rural", lower, 10, 10)], "category string, lower long, upper long, candidates long"),
+        report=report).collect()
+    return rows, report
+
+
+def test_quota_places_no_more_than_the_band_asks_for(spark):
+    rows, report = _rival_categories(spark, seats=10, lower=1)
+    assert report.status == "ok" and len(rows) == 10
+    assert sum(r["weight"] for r in rows) >= 0.995 * (9 * 0.9 + 0.79)
+
+
+def test_quota_beyond_the_seats_is_infeasible(spark):
+    rows, report = _rival_categories(spark, seats=2, lower=5)
+    assert rows == [] and report.status == "infeasible"
