@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.words import slices, split_words
+from seatwise.llm.words import mix, slices, split_words
 from seatwise.session import ship_package
 
-TERMS = 1 << 16  # words share this many slots
+TERMS = 1 << 18  # words share this many slots
 RANK = 192
 PASSAGE = 32  # words in a passage or window
 STRIDE = 8
@@ -64,8 +64,22 @@ def passage_spans(first: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarra
     return rows, start, np.minimum(start + PASSAGE, first[rows + 1])
 
 
-def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Latent vector of every term slot: the leading right singular vectors of the passages' TF-IDF matrix.
+@dataclass
+class LatentSpace:
+    """Weighted latent vectors of the terms that the benchmark uses; ``row`` is 0, a zero vector, for all others."""
+
+    row: np.ndarray
+    vectors: np.ndarray
+
+
+def random_signs(slots: np.ndarray, width: int) -> np.ndarray:
+    """The rows of a fixed random matrix of +1 and -1 that belong to some term slots."""
+    bits = mix(slots[:, None].astype(np.uint64) * np.uint64(width) + np.arange(width, dtype=np.uint64))
+    return np.where(bits >> np.uint64(63), 1.0, -1.0)
+
+
+def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) -> LatentSpace:
+    """Latent vectors of terms: the leading right singular vectors of the passages' TF-IDF matrix.
 
     The range finder multiplies the matrix, its transpose and a random matrix.  Each
     task handles its own passages; only sums per term slot and one small square matrix reach the driver.
@@ -80,11 +94,10 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) ->
             yield used, value / max(float(np.linalg.norm(value)), 1e-9)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = np.random.default_rng(11).standard_normal((TERMS, width), np.float32)
         sums: dict[int, np.ndarray] = {}
         for batch in slices(batches, "text"):
             for used, value in passages(batch):
-                seen = value @ start[used]
+                seen = value @ random_signs(used, width)
                 for slot, part in zip(used.tolist(), value):
                     sums[slot] = sums.get(slot, 0) + part * seen
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(
@@ -98,23 +111,26 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) ->
     rows = texts.mapInArrow(sketch, "slot long, vector binary").groupBy("slot").applyInArrow(add_up, "slot long, vector binary")
     found = rows.orderBy("slot").collect()  # at most one row per term slot
     if not found:
-        return np.zeros((TERMS, 1), np.float32)
+        return LatentSpace(np.zeros(TERMS, np.int32), np.zeros((1, 1), np.float32))
     slots = np.array([r["slot"] for r in found])
     basis, _ = np.linalg.qr(np.stack([np.frombuffer(r["vector"]) for r in found]))
-    space = np.zeros((TERMS, basis.shape[1]), np.float32)
-    space[slots] = basis
+    row = np.zeros(TERMS, np.int32)
+    row[slots] = np.arange(1, len(slots) + 1)
+    basis = np.vstack([np.zeros((1, basis.shape[1])), basis]).astype(np.float32)
 
     def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((space.shape[1],) * 2)
+        total = np.zeros((basis.shape[1],) * 2)
         for batch in slices(batches, "text"):
             for used, value in passages(batch):
-                seen = value @ space[used]
+                seen = value @ basis[row[used]]
                 total += np.outer(seen, seen)
         yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([total.tobytes()], pa.binary())], names=["slot", "vector"])
 
     square = texts.mapInArrow(gram, "slot long, vector binary").groupBy("slot").applyInArrow(add_up, "slot long, vector binary")
-    _, turn = np.linalg.eigh(np.frombuffer(square.first()["vector"]).reshape((space.shape[1],) * 2))
-    return space @ turn[:, ::-1][:, :rank].astype(np.float32)
+    _, turn = np.linalg.eigh(np.frombuffer(square.first()["vector"]).reshape((basis.shape[1],) * 2))
+    vectors = basis @ turn[:, ::-1][:, :rank].astype(np.float32)
+    vectors[1:] *= weights[slots, None]
+    return LatentSpace(row, vectors)
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -141,7 +157,7 @@ class Items:
     owner: np.ndarray
 
 
-def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray, space: np.ndarray) -> Items:
+def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray, space: LatentSpace) -> Items:
     hashes, slots, first = term_slots(texts)
     words = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
     rare = []
@@ -149,29 +165,30 @@ def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray, space: np.nda
         _, at = np.unique(hashes[a:b], return_index=True)
         rare.append(hashes[a:b][at[np.argsort(-weights[slots[a:b]][at], kind="stable")[:max(1, len(at) // 3)]]])
     owner, start, stop = passage_spans(first, PASSAGE // 2)
-    vectors = space * weights[:, None]
-    latent = np.array([vectors[slots[a:b]].sum(axis=0) for a, b in zip(start, stop)], np.float32).reshape(len(owner), -1)
+    latent = np.array([space.vectors[space.row[slots[a:b]]].sum(axis=0) for a, b in zip(start, stop)], np.float32).reshape(len(owner), -1)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     return Items(ids, words, rare, latent, owner)
 
 
-def search_texts(texts: pa.Array, items: Items, weights: np.ndarray, vectors: np.ndarray,
-                 lengths: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
+def search_texts(texts: pa.Array, items: Items, weights: np.ndarray,
+                 space: LatentSpace) -> dict[tuple[int, int], tuple[float, float]]:
     """Cosine and overlap of every (text, item) that passes all checks."""
     hashes, slots, first = term_slots(texts)
     rows, start, stop = passage_spans(first, STRIDE)
-    sums = [np.concatenate([[0.0], np.cumsum(v[slots], dtype=np.float64)]) for v in (weights ** 2, lengths)]
-    size = np.sqrt(np.maximum(sums[0][stop] - sums[0][start], 1e-9))
-    # A window's latent vector is no longer than those of its words together, which rules out most windows.
-    near = np.flatnonzero(sums[1][stop] - sums[1][start] >= LEAST_COSINE * size)
+    power = (weights ** 2)[slots]
+    total, shared = (np.concatenate([[0.0], np.cumsum(v, dtype=np.float64)]) for v in (power, power * (space.row[slots] > 0)))
+    total, shared = total[stop] - total[start], shared[stop] - shared[start]
+    # A cosine is at most the root of the weight share of words that the benchmark uses, which rules out most windows.
+    near = np.flatnonzero(shared >= LEAST_COSINE ** 2 * total)
+    size = np.sqrt(np.maximum(total, 1e-9))
     found: dict[tuple[int, int], tuple[float, float]] = {}
     for lo in range(0, len(near), 2048):
         part = near[lo:lo + 2048]
         at = start[part, None] + np.arange(PASSAGE)
         inside = at < stop[part, None]
-        latent = np.zeros((len(part), vectors.shape[1]), np.float32)
+        latent = np.zeros((len(part), space.vectors.shape[1]), np.float32)
         for k in range(PASSAGE):
-            latent += vectors[slots[np.minimum(at[:, k], len(slots) - 1)]] * inside[:, k, None]
+            latent += space.vectors[space.row[slots[np.minimum(at[:, k], len(slots) - 1)]] * inside[:, k]]
         cosines = latent @ items.latent.T / size[part, None]
         for window, passage in zip(*np.nonzero(cosines >= LEAST_COSINE)):
             row, item = int(rows[part[window]]), int(items.owner[passage])
@@ -200,29 +217,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = rarity(kept)
     filled = benchmark.select("item_id", "text").where(F.length(F.trim("text")) > 0)
     space = latent_space(filled, weights)
-    vectors = space * weights[:, None]
-    lengths = np.linalg.norm(vectors, axis=1)
     rounds = -(-filled.count() // ITEMS_AT_ONCE)
     schema = f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, item_id {filled.schema['item_id'].dataType.simpleString()}, cosine double, overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(rounds):
         rows = filled.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == number).orderBy("item_id", "text").collect()
         items = prepare_items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()), weights, space)
-        found = found.unionByName(kept.mapInArrow(_searcher(items, weights, vectors, lengths, kept, filled), schema))
+        found = found.unionByName(kept.mapInArrow(_searcher(items, weights, space, kept, filled), schema))
     return found
 
 
-def _searcher(items: Items, weights: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, docs: DataFrame, benchmark: DataFrame):
+def _searcher(items: Items, weights: np.ndarray, space: LatentSpace, docs: DataFrame, benchmark: DataFrame):
     from pyspark.sql.pandas.types import to_arrow_type
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     # Sent once to every executor: term weights and vectors of fixed size, and a bounded number of items.
-    shared = docs.sparkSession.sparkContext.broadcast((items, weights, vectors, lengths))
+    shared = docs.sparkSession.sparkContext.broadcast((items, weights, space))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, vectors, lengths = shared.value
+        items, weights, space = shared.value
         for batch in slices(batches, "text"):
-            hits = search_texts(batch.column("text"), items, weights, vectors, lengths)
+            hits = search_texts(batch.column("text"), items, weights, space)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([row for row, _ in hits], pa.int64())),
                  pa.array([items.ids[item] for _, item in hits], item_type),
