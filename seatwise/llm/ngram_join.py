@@ -115,7 +115,8 @@ def candidate_edges(docs: DataFrame, n: int, share: int) -> DataFrame:
             ids = batch.column("doc_id").to_numpy()[owner]
             holder = first_holders(keys, ids)
             own = ids == holder
-            yield pack(keys[own] % np.uint64(buckets), keys[own], ids[own])
+            # Half a key is enough within a bucket: a chance match only costs a comparison.
+            yield pack(keys[own] % np.uint64(buckets), (keys[own] >> np.uint64(32)).astype(np.uint32), ids[own])
             pairs = np.unique(np.column_stack([ids[~own], holder[~own]]), axis=0)
             # Links within the batch travel in negative buckets, which hold nothing else.
             yield pack(-1 - pairs[:, 0] % buckets, pairs[:, 0], pairs[:, 1])
@@ -124,7 +125,7 @@ def candidate_edges(docs: DataFrame, n: int, share: int) -> DataFrame:
         if table.column("bucket")[0].as_py() < 0:
             a, b = unpack(table, np.int64)
         else:
-            keys, a = unpack(table)
+            keys, a = unpack(table, np.uint32)
             b = first_holders(keys, a)
         pairs = np.unique(np.column_stack([a, b])[a != b], axis=0)
         return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})

@@ -25,18 +25,21 @@ def first_holders(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def pack(where: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket number in ``where``, holding the keys and document ids that go there."""
+    """One row per bucket number in ``where``, holding the keys and document ids that go there.
+
+    Ids are kept as differences: neighbours are mostly equal, so they compress to almost nothing.
+    """
     order = np.argsort(where, kind="stable")
     keys, ids, where = keys[order], ids[order], where[order].astype(np.int32)
     cuts = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1], [True]])) if len(where) else np.zeros(1, int)
     spans = list(zip(cuts[:-1], cuts[1:]))
     return pa.RecordBatch.from_arrays(
         [pa.array(where[cuts[:-1]], pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-         pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary())], names=["bucket", "keys", "ids"])
+         pa.array([np.diff(ids[a:b], prepend=0).tobytes() for a, b in spans], pa.binary())], names=["bucket", "keys", "ids"])
 
 
 def unpack(table: pa.Table, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Keys and ids of all rows of a packed table."""
-    joined = [b"".join(table.column(c).to_pylist()) for c in ("keys", "ids")]
-    return np.frombuffer(joined[0], kind), np.frombuffer(joined[1], np.int64)
-
+    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), kind)
+    ids = [np.cumsum(np.frombuffer(part, np.int64)) for part in table.column("ids").to_pylist()]
+    return keys, np.concatenate([*ids, np.zeros(0, np.int64)])
