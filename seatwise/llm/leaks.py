@@ -156,6 +156,32 @@ class Items:
     latent: np.ndarray
     owner: np.ndarray
 
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(words) for words in self.words], np.int64)
+
+
+class RareWords:
+    """Where the items' rarest words stand in a run of texts, to count them between any two positions."""
+
+    def __init__(self, items: Items, hashes: np.ndarray):
+        self.counts = np.array([len(rare) for rare in items.rare], np.int64)
+        self.first = np.cumsum(self.counts) - self.counts
+        known, self.numbers = np.unique(np.concatenate([*items.rare, np.zeros(0, np.uint64)]), return_inverse=True)
+        self.span = len(hashes) + 1
+        number = np.searchsorted(known, hashes)
+        at = np.flatnonzero(known[np.minimum(number, len(known) - 1)] == hashes) if len(known) else np.zeros(0, np.int64)
+        self.places = np.sort(number[at] * self.span + at)
+
+    def share(self, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Share of each item's rarest words that occur from ``begin`` up to ``end``."""
+        counts = self.counts[item]
+        pair = np.repeat(np.arange(len(item)), counts)
+        word = self.numbers[np.arange(len(pair)) - np.repeat(np.cumsum(counts) - counts, counts) + self.first[item][pair]]
+        here = (np.searchsorted(self.places, word * self.span + end[pair])
+                > np.searchsorted(self.places, word * self.span + begin[pair]))
+        return np.bincount(pair[here], minlength=len(item)) / np.maximum(counts, 1)
+
 
 def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray, space: LatentSpace) -> Items:
     hashes, slots, first = term_slots(texts)
@@ -181,26 +207,29 @@ def search_texts(texts: pa.Array, items: Items, weights: np.ndarray,
     # A cosine is at most the root of the weight share of words that the benchmark uses, which rules out most windows.
     near = np.flatnonzero(shared >= LEAST_COSINE ** 2 * total)
     size = np.sqrt(np.maximum(total, 1e-9))
+    terms = np.concatenate([space.row[slots], np.zeros(STRIDE, np.int32)])
+    ends = np.concatenate([np.repeat(first[1:], np.diff(first)), [len(slots)]])
+    places = RareWords(items, hashes)
     found: dict[tuple[int, int], tuple[float, float]] = {}
     for lo in range(0, len(near), 2048):
         part = near[lo:lo + 2048]
-        at = start[part, None] + np.arange(PASSAGE)
-        inside = at < stop[part, None]
-        latent = np.zeros((len(part), space.vectors.shape[1]), np.float32)
-        for k in range(PASSAGE):
-            latent += space.vectors[space.row[slots[np.minimum(at[:, k], len(slots) - 1)]] * inside[:, k]]
-        cosines = latent @ items.latent.T / size[part, None]
-        for window, passage in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-            row, item = int(rows[part[window]]), int(items.owner[passage])
-            words = items.words[item]
-            a = max(first[row], start[part[window]] - len(words))
-            region = hashes[a:min(first[row + 1], stop[part[window]] + len(words))]
-            if np.isin(items.rare[item], region).mean() < LEAST_ANSWER:
-                continue
-            overlap = common_words(words, region) / len(words)
+        # Windows overlap, so the vectors of each run of STRIDE words are added up once for all of them.
+        runs = start[part, None] + np.arange(0, PASSAGE, STRIDE)
+        runs, used = np.unique(np.where(runs < stop[part, None], runs, len(slots)), return_inverse=True)
+        sums = sum(space.vectors[terms[runs + k] * (runs + k < ends[runs])] for k in range(STRIDE))
+        latent = sum(sums[column] for column in used.reshape(len(part), -1).T)
+        window, passage = np.nonzero(latent @ items.latent.T >= LEAST_COSINE * size[part, None])
+        item, at = items.owner[passage], part[window]
+        begin = np.maximum(first[rows[at]], start[at] - items.sizes[item])
+        end = np.minimum(first[rows[at] + 1], stop[at] + items.sizes[item])
+        for k in np.flatnonzero(places.share(item, begin, end) >= LEAST_ANSWER):
+            words = items.words[item[k]]
+            overlap = common_words(words, hashes[begin[k]:end[k]]) / len(words)
             if overlap >= LEAST_OVERLAP:
-                best = found.get((row, item), (0.0, 0.0))
-                found[row, item] = max(best[0], float(cosines[window, passage])), max(best[1], overlap)
+                pair = int(rows[at[k]]), int(item[k])
+                cosine = float(latent[window[k]] @ items.latent[passage[k]] / size[at[k]])
+                best = found.get(pair, (0.0, 0.0))
+                found[pair] = max(best[0], cosine), max(best[1], overlap)
     return found
 
 
