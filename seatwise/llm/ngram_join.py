@@ -4,7 +4,8 @@ A document's shingles are XOR-hashed into a bit sketch: each flips one bit.  Two
 sketches differ in at most as many bits as the two sets differ in members.
 Similar sets of a known size differ in at most k members, so when a sketch is cut
 into k + 1 pieces, at least one piece is equal.  Documents of a size band that share a
-piece are candidates.  Their shingle sets are then compared exactly.
+piece are candidates.  Whole sketches then rule out most pairs, and the shingle sets of
+the rest are compared exactly.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from seatwise.session import new_run_dir, ship_package
 
 BAND = 1.25  # ratio of the largest to the smallest set in a size band
 TILE = 256  # documents on either side of a comparison
+SKETCH_TILE = 1024  # the same where only sketches are compared
+WIDEST = 1 << 14  # bits in the sketch of a very large set
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,18 +90,30 @@ def piece_keys(found: np.ndarray, first: np.ndarray, share: int) -> tuple[np.nda
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def whole_sketches(found: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Parity sketch of every set, with at least one bit for each member up to ``WIDEST`` bits."""
+    sketches = []
+    for a, b in zip(first[:-1], first[1:]):
+        width = min(max(64, 1 << int(b - a - 1).bit_length()), WIDEST) if b > a else 64
+        odd = np.bincount((mix(found[a:b]) % np.uint64(width)).astype(np.int64), minlength=width) % 2
+        sketches.append(np.packbits(odd.astype(bool), bitorder="little").tobytes())
+    return sketches
+
+
 def measure_sets(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles and two fingerprints of the whole shingle set."""
+    """doc_id, n_shingles, and two fingerprints and the sketch of the whole shingle set."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found, first = shingle_sets(batch.column("text"), n)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)]) for v in (found, mix(found))]
             prints = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, prints)],
-                                             names=["doc_id", "n_shingles", "print1", "print2"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, prints),
+                 pa.array(whole_sketches(found, first), pa.binary())],
+                names=["doc_id", "n_shingles", "print1", "print2", "sketch"])
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, print1 long, print2 long")
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, print1 long, print2 long, sketch binary")
 
 
 def candidate_edges(docs: DataFrame, n: int, share: int) -> DataFrame:
@@ -133,6 +148,41 @@ def candidate_edges(docs: DataFrame, n: int, share: int) -> DataFrame:
     return docs.mapInArrow(scatter, PACK_SCHEMA).groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
+def smallest_reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Smallest id that each document reaches over the links of a tile."""
+    root = ids.copy()
+    rows, columns = np.nonzero(linked)
+    while True:
+        better = root.copy()
+        np.minimum.at(better, rows, root[columns])
+        if (better == root).all():
+            return root
+        root = better
+
+
+def compare_sketches(table: pa.Table, share: int) -> pa.Table:
+    """Link the documents of one tile whose sketches do not rule out enough common shingles.
+
+    A wide sketch folds to a narrower one, so all are brought to the narrowest width.
+    Returns each linked document with the smallest one that it reaches inside the tile.
+    """
+    ids, sizes, side = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "side"))
+    wide = [np.frombuffer(sketch, np.uint64) for sketch in table.column("sketch").to_pylist()]
+    width = min(map(len, wide))
+    bits = np.array([np.bitwise_xor.reduce(sketch.reshape(-1, width), axis=0) for sketch in wide])
+    linked = np.zeros((len(ids), len(ids)), bool)
+    for lo in range(0, len(ids), 128):
+        part = slice(lo, lo + 128)
+        differ = np.zeros((len(ids[part]), len(ids)), np.int64)
+        for column in bits.T:
+            differ += np.bitwise_count(column[part, None] ^ column[None])
+        linked[part] = (100 + share) * differ <= (100 - share) * (sizes[part, None] + sizes[None])
+    if side.any():
+        linked &= side[:, None] != side[None]
+    root = smallest_reached(ids, linked)
+    return pa.table({"a": ids, "b": root}).filter(pa.array(ids != root))
+
+
 def compare_tile(table: pa.Table, n: int, share: int) -> pa.Table:
     """Compare the documents of one tile exactly.
 
@@ -159,27 +209,27 @@ def compare_tile(table: pa.Table, n: int, share: int) -> pa.Table:
     np.fill_diagonal(linked, False)
     if side.any():
         linked &= side[:, None] != side[None]  # pairs of one block belong to that block's own tile
-    root = ids.copy()
-    while True:
-        reach = np.where(linked, root[None], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        better = np.minimum(root, reach)
-        if (better == root).all():
-            break
-        root = better
-    return pa.table({"doc_id": ids, "root": root, "links": (linked * copies[None]).sum(axis=1).astype(np.int64)})
+    return pa.table({"doc_id": ids, "root": smallest_reached(ids, linked), "links": (linked * copies[None]).sum(axis=1).astype(np.int64)})
+
 
+def group_members(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of every cluster that stand for a distinct set: doc_id, cluster, n_shingles and copies."""
+    heads = clusters.select(F.col("component").alias("node"), "component").distinct()
+    return (clusters.unionByName(heads).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+            .join(groups.select("doc_id", "n_shingles", "copies"), "doc_id"))
 
-def comparison_tiles(members: DataFrame, share: int) -> DataFrame:
+
+def comparison_tiles(members: DataFrame, share: int, block_size: int) -> DataFrame:
     """Deal the documents of every candidate group (doc_id, cluster, n_shingles, copies) to tiles.
 
     Only documents whose sizes allow a link need to meet, so a group is cut into size
-    classes, and a class into blocks of about ``TILE`` documents.  Each block gets a tile of
+    classes, and a class into blocks of about ``block_size`` documents.  Each block gets a tile of
     its own and one with every other block of its class and of the next class.
     """
     level = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100.0 / share)) + 1e-9).cast("int")
     members = members.withColumn("level", level)
     counted = (members.groupBy("cluster", "level").agg(F.count("*").alias("size"))
-               .select("cluster", "level", F.ceil(F.col("size") / TILE).cast("int").alias("blocks"), "size"))
+               .select("cluster", "level", F.ceil(F.col("size") / block_size).cast("int").alias("blocks"), "size"))
     near = counted.select("cluster", F.explode(F.array(*[
         F.struct((F.col("level") + move).alias("level"), *[
             F.when(F.lit(at == move), F.col("blocks")).otherwise(0).alias(name)
@@ -225,10 +275,12 @@ def jaccard_groups(docs: DataFrame, n: int = 5, share: int = 80) -> DataFrame:
     groups = (sets.where("n_shingles > 0").groupBy(*prints)
               .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint())
     clusters = connected_components(candidate_edges(docs, n, share))
-    heads = clusters.select(F.col("component").alias("node"), "component").distinct()
-    members = (clusters.unionByName(heads).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-               .join(groups.select("doc_id", "n_shingles", "copies"), "doc_id"))
-    tiles = comparison_tiles(members, share).join(docs, "doc_id")
+    # Common passages chain many unlike documents together; their short sketches part them before any text moves.
+    sketched = (comparison_tiles(group_members(clusters, groups), share, SKETCH_TILE)
+                .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    clusters = connected_components(sketched.groupBy("cluster", "tile").applyInArrow(
+        lambda table: compare_sketches(table, share), "a long, b long"))
+    tiles = comparison_tiles(group_members(clusters, groups), share, TILE).join(docs, "doc_id")
     (tiles.groupBy("cluster", "tile").applyInArrow(
         lambda table: compare_tile(table, n, share), "doc_id long, root long, links long")
      .where("links > 0").write.parquet(f"{folder}/links"))
