@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm import content, language, quality, toxicity
+from seatwise.llm import content, language, ngram_join, quality, toxicity
 from seatwise.llm.words import split_words, windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -139,3 +140,16 @@ def test_every_page_gets_a_row(spark):
     pages = spark.createDataFrame([(1, PAGE, "u"), (2, None, None), (2, None, None)], "page_id long, html string, text string")
     rows = content.extract_text(pages).collect()
     assert sorted((r["page_id"], r["text"]) for r in rows) == [(1, content.main_text(PAGE)), (2, ""), (2, "")]
+
+
+def test_sketches_keep_every_similar_pair():
+    rng = np.random.default_rng(5)
+    for size in (1, 9, 63, 64, 65, 500, 20_000):
+        whole = rng.integers(0, 2**63, size, dtype=np.uint64)
+        sets = [whole, whole[: -(-size * 8 // 10)], rng.integers(0, 2**63, size, dtype=np.uint64)]
+        first = np.cumsum([0, *map(len, sets)])
+        table = pa.table({"doc_id": [1, 2, 3], "n_shingles": np.diff(first), "side": [0, 0, 0],
+                          "sketch": ngram_join.whole_sketches(np.concatenate(sets), first)})
+        found = ngram_join.compare_sketches(table, 80).to_pylist()
+        assert {"a": 2, "b": 1} in found
+        assert size < 64 or len(found) == 1
