@@ -141,49 +141,42 @@ def delete_requests(base: DataFrame, edits: DataFrame, placements: DataFrame) ->
     return out.select("student_id", existed.alias("existed"), ref.alias("referenced"), (existed & ~ref).alias("deleted"))
 
 
-def append(base: DataFrame, edits: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def append(base: DataFrame, edits: DataFrame) -> DataFrame:
     """Decide every insert: accepted, or rejected for a duplicate id (checked first) or email.
 
-    Inserts are decided in rounds.  An insert is ready when no earlier
-    undecided insert shares its id or its email, so every ready insert sees the
-    final set of used ids and emails before it; ready inserts never conflict
-    with each other.  The earliest undecided insert is always ready, so the
-    rounds end.
+    Inserts are accepted in rounds.  One that comes first among the undecided
+    inserts of both its id and its email is accepted, and every other undecided insert of
+    that id or email is out at once, so any number of inserts for one email take one
+    round.  The earliest undecided insert is always accepted, so the rounds end.  Reasons
+    follow from the accepted inserts that came before.
     """
     inserts = distinct_changes(edits).where(F.col("op") == "insert").withColumn(
         "_was_null", F.col("student_id").isNull())
     used_all = base.select("id").unionByName(inserts.select(F.col("student_id").alias("id")))
-    inserts = assign_new_ids(inserts, used_all)
-    pending = materialize(inserts.select("change_id", F.col("student_id").alias("id"), "email", "_was_null",
-                                         F.struct("changed_at", "change_id").alias("_ord")))
-    used_ids = materialize(base.select("id").distinct())
-    used_emails = materialize(base.where(F.col("email").isNotNull()).select("email").distinct())
-    decided_parts = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    inserts = materialize(assign_new_ids(inserts, used_all).select(
+        "change_id", F.col("student_id").alias("id"), "email", "_was_null",
+        F.struct("changed_at", "change_id").alias("_ord")))
+    stored_ids = base.select("id").distinct()
+
+    def without(rows: DataFrame, taken: DataFrame) -> DataFrame:
+        return (rows.join(taken.select("id"), "id", "left_anti")
+                .join(taken.select("email").distinct(), "email", "left_anti"))
+
+    pending = materialize(without(inserts, base))
+    accepted = pending.limit(0).select("id", "_ord")
+    while not pending.isEmpty():
         first_id = pending.groupBy("id").agg(F.min("_ord").alias("_first_id"))
         first_mail = pending.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("_ord").alias("_first_mail"))
-        ready = (pending.join(first_id, "id", "left").join(first_mail, "email", "left")
-                 .where((F.col("_ord") == F.col("_first_id")) &
-                        (F.col("email").isNull() | (F.col("_ord") == F.col("_first_mail")))))
-        checked = (ready.join(used_ids.withColumn("_id_used", F.lit(True)), "id", "left")
-                   .join(used_emails.withColumn("_mail_used", F.lit(True)), "email", "left"))
-        reason = (F.when(F.coalesce(F.col("_id_used"), F.lit(False)), "duplicate_id")
-                  .when(F.coalesce(F.col("_mail_used"), F.lit(False)), "duplicate_email"))
-        now = materialize(checked.select("change_id", "id", "email", "_was_null", reason.alias("reason")))
-        shown_id = F.when(F.col("_was_null") & F.col("reason").isNotNull(), F.lit(None)).otherwise(F.col("id"))
-        decided_parts.append(now.select("change_id", shown_id.cast("long").alias("id"),
-                                        F.col("reason").isNull().alias("accepted"), "reason"))
-        took = now.where(F.col("reason").isNull())
-        used_ids = materialize(used_ids.unionByName(took.select("id")))
-        used_emails = materialize(used_emails.unionByName(took.where(F.col("email").isNotNull()).select("email")))
-        pending = materialize(pending.join(now.select("change_id"), "change_id", "left_anti"))
-    else:
-        raise RuntimeError(f"inserts not all decided within {max_rounds} rounds")
-    if not decided_parts:
-        return pending.select("change_id", "id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
-    out = decided_parts[0]
-    for part in decided_parts[1:]:
-        out = out.unionByName(part)
-    return out
+        now = materialize(pending.join(first_id, "id").join(first_mail, "email", "left").where(
+            (F.col("_ord") == F.col("_first_id")) & (F.col("email").isNull() | (F.col("_ord") == F.col("_first_mail"))))
+            .select("id", "email", "_ord"))
+        accepted = accepted.unionByName(now.select("id", "_ord"))
+        pending = materialize(without(pending, now))
+    holders = stored_ids.withColumn("_held", F.lit(None).cast(accepted.schema["_ord"].dataType)).unionByName(
+        accepted.withColumnRenamed("_ord", "_held")).withColumn("_known", F.lit(True))
+    took = F.coalesce(F.col("_held") == F.col("_ord"), F.lit(False))
+    id_used = F.col("_known").isNotNull() & (F.col("_held").isNull() | (F.col("_held") < F.col("_ord")))
+    reason = F.when(took, F.lit(None)).when(id_used, "duplicate_id").otherwise("duplicate_email")
+    return inserts.join(holders, "id", "left").select(
+        "change_id", F.when(took | ~F.col("_was_null"), F.col("id")).alias("id"), took.alias("accepted"),
+        reason.alias("reason"))

@@ -6,6 +6,8 @@ parallel; none gathers a table on the driver or in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,6 +138,18 @@ def number_rows(df: DataFrame, key: str | list[str], partitions: int) -> DataFra
             .drop("_part", "_idx", "_offset"))
 
 
+def page_of(position: Column, size: int) -> Column:
+    """The 1-based page of ``size`` rows that holds a 1-based position."""
+    return F.floor((position - 1) / size) + 1
+
+
+def search_companies(internships: DataFrame, searches: Sequence[str]) -> DataFrame:
+    """Internships whose company contains a search text, ignoring case; % and _ are wildcards."""
+    hits = [F.when(F.col("company").ilike(f"%{text}%"), F.lit(text)) for text in dict.fromkeys(searches)]
+    return internships.select(F.explode(F.array_compact(F.array(*hits))).alias("search"), "id", "company", "title",
+                              "skills_required", "location")
+
+
 def paginate(students: DataFrame, skip: int = 0, limit: int = 100, partitions: int | None = None) -> DataFrame:
     """Rows skip+1 .. skip+limit of the students ordered by id, with their position."""
     n = partitions or int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,36 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.functions.text import split_list
+from seatwise.operators.allocation import materialize
 
 # Relative standard error of the distinct-count sketch: HyperLogLog++ with 2^15 registers, whose
 # standard error is about 0.57%, so a 2% error is about 3.5 standard errors.  Spark keeps every
 # register in the aggregation buffer, so each halving of the error costs four times the buffer.
 DISTINCT_RSD = 0.007
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 2000
+# Groups with fewer rows than this need no sketch, and those estimated below the second figure are recounted.
+SKETCH_FROM_ROWS = 2000
+RECOUNT_BELOW = 200
 
 
 def distinct_per_group(df: DataFrame, group: str, item: str, rsd: float = DISTINCT_RSD,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
+                       sketch_from: int = SKETCH_FROM_ROWS, recount_below: int = RECOUNT_BELOW) -> DataFrame:
     """(group, n) with n the number of distinct non-null ``item`` per ``group``.
 
     A first aggregation counts rows per group (combined map-side, one small row
-    per group).  A group with fewer than ``exact_below`` rows cannot have more
+    per group).  A group with fewer than ``sketch_from`` rows cannot have more
     distinct items than that, so it is counted exactly from its deduplicated
     (group, item) pairs; that shuffle is keyed on both columns and only holds
     small groups, so it cannot be skewed.  Larger groups get a HyperLogLog++
     estimate whose per-partition sketches are merged after the shuffle, so a
     hot group costs one fixed-size sketch per partition rather than its rows,
-    and sketches are only built for groups big enough to need them.
+    and sketches are only built for groups big enough to need them.  A busy group
+    with few distinct items shows in its estimate: below ``recount_below`` it is counted
+    exactly too, so small counts are exact however many rows repeat them.
     """
     rows = df.groupBy(group).agg(F.count("*").alias("_rows"))
-    small = rows.where(F.col("_rows") < exact_below).select(group)
-    large = rows.where(F.col("_rows") >= exact_below).select(group)
+    large = rows.where(F.col("_rows") >= sketch_from).select(group)
+    est = materialize(df.join(large, group, "left_semi").groupBy(group)
+                      .agg(F.approx_count_distinct(item, rsd).alias("_n")))
+    small = rows.where(F.col("_rows") < sketch_from).select(group).unionByName(
+        est.where(F.col("_n") < recount_below).select(group))
     exact = (df.join(small, group, "left_semi").where(F.col(item).isNotNull()).select(group, item).distinct()
              .groupBy(group).agg(F.count("*").alias("_n")))
-    est = (df.join(large, group, "left_semi").groupBy(group)
-           .agg(F.approx_count_distinct(item, rsd).alias("_n")))
-    counted = exact.unionByName(est)
+    counted = exact.unionByName(est.where(F.col("_n") >= recount_below))
     return (rows.join(counted, group, "left")
             .select(group, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n")))
 

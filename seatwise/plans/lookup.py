@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from seatwise.sources.tables import TableSet
 DEFAULT_CATEGORY = "rural"
 DEFAULT_STUDENT_QUERY = "python"
 DEFAULT_INTERNSHIP_QUERY = "data"
+DEFAULT_COMPANIES = ("labs", "CORVANE", "o_bow")
 
 
 def lookup_by_key(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
@@ -33,6 +36,22 @@ def search_internships(spark: SparkSession, tables_dir: str, query: str = DEFAUL
     return lk.search_internships(TableSet(spark, tables_dir).internships, query)
 
 
+def company_search(spark: SparkSession, tables_dir: str, searches: Sequence[str] = DEFAULT_COMPANIES) -> DataFrame:
+    """Current internships by company name alone, one row per search text and match."""
+    return lk.search_companies(TableSet(spark, tables_dir).internships, searches)
+
+
+def internship_pages(spark: SparkSession, tables_dir: str, size: int = 100, active_only: bool = True) -> DataFrame:
+    """The catalogue of current internships by id, cut into pages; a null ``is_active`` counts as active."""
+    rows = TableSet(spark, tables_dir).internships
+    if active_only:
+        rows = rows.where(F.coalesce("is_active", F.lit(True)))
+    numbered = lk.number_rows(rows.select("id", "company", "title", "capacity", "location"), "id",
+                              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return numbered.select("id", lk.page_of(F.col("position"), size).alias("page"), "position", "company", "title",
+                           "capacity", "location")
+
+
 def available_internships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.available_internships(TableSet(spark, tables_dir).internships)
 
@@ -86,6 +105,16 @@ AVAILABLE_INTERNSHIPS_SQL = f"""
 SELECT id, company, title, capacity, location, reserved_for FROM ({CURRENT_INTERNSHIPS_SQL})
 WHERE coalesce(is_active, true) AND capacity > 0"""
 
+COMPANY_SEARCH_SQL = f"""
+SELECT t.search, i.id, i.company, i.title, i.skills_required, i.location
+FROM ({CURRENT_INTERNSHIPS_SQL}) i
+JOIN (VALUES ('labs'), ('CORVANE'), ('o_bow')) t(search) ON lower(i.company) LIKE '%' || lower(t.search) || '%'"""
+
+INTERNSHIP_PAGES_SQL = f"""
+SELECT id, (position - 1) // 100 + 1 AS page, position, company, title, capacity, location
+FROM (SELECT *, row_number() OVER (ORDER BY id) AS position FROM ({CURRENT_INTERNSHIPS_SQL})
+      WHERE id IS NOT NULL AND coalesce(is_active, true))"""
+
 FILTER_BY_VALUE_SQL = f"""
 SELECT id, name, email, category, gpa FROM ({CURRENT_STUDENTS_SQL}) WHERE category = '{DEFAULT_CATEGORY}'"""
 

@@ -19,8 +19,13 @@ log = logging.getLogger(__name__)
 
 
 def registry_path(spark: SparkSession) -> str:
-    """Folder of saved success-model versions under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/seatwise/models/success"
+    """Folder of saved success-model versions, the same for every session of a cluster.
+
+    It lies in the folder that ``spark.seatwise.models.dir`` names, or else ``spark.checkpoint.dir``.
+    """
+    folder = (spark.conf.get("spark.seatwise.models.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+              or checkpoint_root(spark))
+    return f"{folder.rstrip('/')}/seatwise/models/success"
 
 
 class NoSavedModelError(RuntimeError):
@@ -125,7 +130,7 @@ def train(ts: TableSet, params: ml.BoostParams = ml.BoostParams()) -> tuple[dict
     test_auc = ml.auc(test, "probability")
     true_auc = ml.auc(test, "p")
     metrics = {"test_auc": test_auc, "true_p_auc": true_auc,
-               "params": params.__dict__}
+               "params": params.__dict__, "tables": ts.root}
     folder = ml.save_version(spark, registry_path(spark), model, stats, metrics)
     log.info("saved success model %s with test AUC %.4f (true p %.4f)", folder, test_auc, true_auc)
     version = {"path": folder, "feature_names": list(fx.FEATURE_NAMES), "metrics": metrics}
@@ -141,7 +146,7 @@ def load_or_train(ts: TableSet, force_retrain: bool = False) -> tuple[str, dict]
     """('loaded' | 'trained', version). A version that fails to load is replaced by a new one."""
     spark = ts.spark
     if not force_retrain:
-        version = ml.latest_version(spark, registry_path(spark))
+        version = ml.latest_version(spark, registry_path(spark), ts.root)
         if version is not None:
             try:
                 ml.load_version(spark, version)
@@ -159,12 +164,13 @@ def model_load_or_train(spark: SparkSession, tables_dir: str, force_retrain: boo
 
 
 def predict_success(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every feature pair with the latest saved model; fails when none is saved."""
-    version = ml.latest_version(spark, registry_path(spark))
+    """Score every feature pair with the latest model saved for these tables; fails when there is none."""
+    ts = TableSet(spark, tables_dir)
+    version = ml.latest_version(spark, registry_path(spark), ts.root)
     if version is None:
-        raise NoSavedModelError(f"no success model saved under {registry_path(spark)}")
+        raise NoSavedModelError(f"no success model of {ts.root} saved under {registry_path(spark)}")
     model, stats = ml.load_version(spark, version)
-    return ml.predict(model, stats, feature_table(TableSet(spark, tables_dir)))
+    return ml.predict(model, stats, feature_table(ts))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,9 @@ QUOTA_RULES = T.StructType(
     ]
 )
 
+# Placements of several rounds, kept for comparison.
+ROUND_RESULTS = T.StructType([f for f in PLACEMENTS.fields if f.name != "status"])
+
 SCHEMAS: dict[str, T.StructType] = {
     "students": STUDENTS,
     "internships": INTERNSHIPS,
@@ -143,6 +146,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "profile_vectors": PROFILE_VECTORS,
     "run_metrics": RUN_METRICS,
     "quota_rules": QUOTA_RULES,
+    "round_results": ROUND_RESULTS,
 }
 
 # Columns without which a run cannot start.

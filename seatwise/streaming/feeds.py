@@ -21,8 +21,6 @@ from seatwise.streaming.batchlog import BatchLog, run_available
 
 FILES_PER_BATCH = 1
 SESSION_GAP_SECONDS = 30 * 60
-# Applications may arrive this late and still be counted by the intake job.
-INTAKE_LATENESS = "20 days"
 
 
 def feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -93,9 +91,9 @@ INTAKE_DELTA = T.StructType([T.StructField("internship_id", T.LongType()), T.Str
 def intake_counts(spark: SparkSession, applications_path: str, work_dir: str) -> DataFrame:
     """Daily distinct applications, applicants and withdrawals per internship.
 
-    Redelivered rows are dropped by the stream's own de-duplication state,
-    which a 20-day event-time watermark keeps bounded; rows later than that
-    would be dropped.  The per-batch increments form the counts table.
+    Redelivered rows are dropped against the job's log, which has no time limit, so an
+    application counts however late it arrives.  The per-batch increments form
+    the counts table.
     """
     seen = BatchLog(spark, f"{work_dir}/applications", APP_COLUMNS)
     deltas = BatchLog(spark, f"{work_dir}/intake_deltas", INTAKE_DELTA)
@@ -103,7 +101,7 @@ def intake_counts(spark: SparkSession, applications_path: str, work_dir: str) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read(before=batch_id)
-        seen.write(_apps(batch).dropDuplicates(["application_id"]), batch_id)
+        seen.write(_new_rows(_apps(batch), earlier, "application_id"), batch_id)
         new = seen.read().where(F.col("batch") == batch_id)
         known = earlier.select("internship_id", day, "student_id").distinct()
         fresh_students = new.select("internship_id", day, "student_id").distinct().join(
@@ -116,10 +114,8 @@ def intake_counts(spark: SparkSession, applications_path: str, work_dir: str) ->
                  .na.fill(0, ["applications", "students", "withdrawn"]))
         deltas.write(delta, batch_id)
 
-    stream = (feed(spark, applications_path, schemas.APPLICATIONS)
-              .withWatermark("applied_at", INTAKE_LATENESS)
-              .dropDuplicates(["application_id", "applied_at"]))
-    run_available(stream, handle, f"{work_dir}/checkpoint", "application_intake_stream")
+    run_available(feed(spark, applications_path, schemas.APPLICATIONS), handle, f"{work_dir}/checkpoint",
+                  "application_intake_stream")
     return (deltas.read().groupBy("internship_id", "day")
             .agg(*[F.sum(c).cast("long").alias(c) for c in ("applications", "students", "withdrawn")]))
 

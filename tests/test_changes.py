@@ -144,3 +144,17 @@ def test_delete_refuses_placed_students(spark, odd_dir):
     for r in out:
         assert r["referenced"] == (r["student_id"] in placed)
         assert r["deleted"] == (r["existed"] and not r["referenced"])
+
+
+def test_many_inserts_for_one_email_and_a_chain_of_conflicts(spark, odd_dir):
+    # made-up inserts: 5,000 share an email, then ids and emails conflict in turn
+    base = TableSet(spark, odd_dir).students.limit(0)
+    rows = [(n, n, "same@x.org") for n in range(1, 5001)]
+    rows += [(6001, 6001, "a@x.org"), (6002, 6002, "a@x.org"), (6003, 6002, "b@x.org"), (6004, 6003, "b@x.org"),
+             (6005, 6003, "a@x.org"), (6006, 6003, None), (6007, 6003, "a@x.org")]
+    edits = spark.createDataFrame(rows, "change_id long, student_id long, email string").select(
+        "*", F.lit("insert").alias("op"), F.timestamp_seconds("change_id").alias("changed_at"))
+    got = {r["change_id"]: (r["id"], r["accepted"], r["reason"]) for r in ch.append(base, edits).collect()}
+    inserts = [r.asDict() for r in edits.collect()]
+    assert got == sequential_append([], [], inserts, {})
+    assert sum(accepted for _, accepted, _ in got.values()) == 4

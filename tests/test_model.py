@@ -83,3 +83,12 @@ def test_classification_metrics_on_made_up_outcomes(spark, scratch_dir):
                  "success_probability")
     # positives 0.9, 0.5; negatives 0.5, 0.2: pairs won 3, tied 1 of 4
     assert auc == pytest.approx(0.875)
+
+
+def test_scoring_fails_without_a_model_of_the_same_tables(spark, odd_dir, scratch_dir):
+    spark.conf.set("spark.seatwise.models.dir", scratch_dir)
+    try:
+        with pytest.raises(jobs.NoSavedModelError):
+            jobs.predict_success(spark, odd_dir)
+    finally:
+        spark.conf.unset("spark.seatwise.models.dir")

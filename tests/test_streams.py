@@ -8,6 +8,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seatwise.plans import streams
 from seatwise.sources.tables import TableSet, table_path
 from seatwise.streaming import feeds
 
@@ -92,3 +93,24 @@ def test_sessions_stream_matches_a_sequential_split(spark, odd_dir, scratch_dir)
     rows = [r.asDict() for r in TableSet(spark, odd_dir).applications.dropDuplicates(["application_id"]).collect()]
     cols = ["student_id", "session_start", "session_end", "applications", "internships"]
     assert as_set(out.select(*cols)) == sequential_sessions(rows)
+
+
+def test_intake_job_counts_a_very_late_application_after_a_restart(spark, scratch_dir):
+    # made-up applications: the second file brings one that is 30 days late and repeats an old one
+    folder = os.path.join(scratch_dir, "tables", "applications.parquet")
+
+    def land(rows):
+        spark.createDataFrame(rows, "application_id long, student_id long, internship_id long, applied_at string, "
+                                    "channel string, status string").withColumn(
+            "applied_at", F.col("applied_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        out = streams.application_intake_stream(spark, os.path.join(scratch_dir, "tables"),
+                                                os.path.join(scratch_dir, "work"))
+        return {(str(r["day"]), r["applications"], r["students"], r["withdrawn"]) for r in out.collect()}
+
+    land([(1, 1, 7, "2026-03-01 10:00:00", "web", "new"), (2, 1, 7, "2026-03-31 10:00:00", "web", "new")])
+    assert run() == {("2026-03-01", 1, 1, 0), ("2026-03-31", 1, 1, 0)}
+    land([(1, 1, 7, "2026-03-01 10:00:00", "web", "new"), (3, 2, 7, "2026-03-01 11:00:00", "web", " Withdrawn")])
+    assert run() == {("2026-03-01", 2, 2, 1), ("2026-03-31", 1, 1, 0)}
+    assert run() == {("2026-03-01", 2, 2, 1), ("2026-03-31", 1, 1, 0)}
