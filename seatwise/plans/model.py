@@ -117,7 +117,7 @@ def prepared(ts: TableSet) -> tuple[DataFrame, DataFrame]:
     labelled = labelled_table(ts)
     stats = materialize(fx.fit_standardizer(labelled))
     split = ml.stratified_split(labelled)
-    parts = ml.training_partitions(ts.spark, labelled.count())
+    parts = ml.training_partitions(labelled.count())
     return materialize(fx.apply_standardizer(split, stats).repartition(parts)), stats
 
 
@@ -197,7 +197,7 @@ def cross_validate_auc(spark: SparkSession, tables_dir: str, folds: int = 5,
     ts = TableSet(spark, tables_dir)
     labelled = labelled_table(ts)
     stats = fx.fit_standardizer(labelled)
-    parts = ml.training_partitions(spark, labelled.count())
+    parts = ml.training_partitions(labelled.count())
     data = materialize(fx.apply_standardizer(ml.stratified_folds(labelled, folds), stats).repartition(parts))
 
     def fold_auc(k: int) -> float:
