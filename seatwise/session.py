@@ -48,9 +48,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses the session's checkpoint directory.  When none is configured, a folder
-    inside the SQL warehouse (the cluster's shared table store) is registered as
-    the checkpoint directory.
+    Uses the session's checkpoint directory.  When none is configured, a local
+    session registers a folder inside its SQL warehouse.  On a cluster that folder could
+    be local to one machine, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     fallback = warehouse.rstrip("/") + "/_seatwise_checkpoints"
     sc.setCheckpointDir(fallback)
