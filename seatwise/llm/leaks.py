@@ -1,7 +1,8 @@
 """Find benchmark passages in documents, reworded ones included, by latent semantic retrieval.
 
-Benchmark items are cut into passages with TF-IDF weights.  A randomised SVD of
-the passage matrix gives a small latent space in which every word has a vector.
+Benchmark items are cut into passages with TF-IDF weights.  A singular value
+decomposition of a group of passages gives a small latent space in which every word has
+a vector.  Groups are small enough for each passage to keep most of its length.
 A window of a document is compared with all passages by cosine.  Candidates are
 then checked word by word: most of the item must appear in order (longest common
 subsequence), and so must its rarest words, which carry the answer.
@@ -17,17 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.words import mix, slices, split_words
+from seatwise.llm.words import slices, split_words
 from seatwise.session import ship_package
 
 TERMS = 1 << 18  # words share this many slots
 RANK = 192
+LEAST_KEPT = 0.8  # share of its length that a passage keeps in its latent space
 PASSAGE = 32  # words in a passage or window
 STRIDE = 8
 LEAST_COSINE = 0.35
 LEAST_OVERLAP = 0.7
 LEAST_ANSWER = 0.5
-ITEMS_AT_ONCE = 20_000
+CHARACTERS_AT_ONCE = 1_000_000  # of benchmark text; about 4,000 items of 40 words
 
 
 def term_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,71 +68,49 @@ def passage_spans(first: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class LatentSpace:
-    """Weighted latent vectors of the terms that the benchmark uses; ``row`` is 0, a zero vector, for all others."""
+    """A group of passages and the weighted latent vectors of the terms that they use.
+
+    ``row`` leads from a term slot to its vector; it is 0, a zero vector, for all other terms.
+    ``passages`` holds a unit vector per passage and ``owner`` the item of each.
+    """
 
     row: np.ndarray
     vectors: np.ndarray
+    passages: np.ndarray
+    owner: np.ndarray
 
 
-def random_signs(slots: np.ndarray, width: int) -> np.ndarray:
-    """The rows of a fixed random matrix of +1 and -1 that belong to some term slots."""
-    bits = mix(slots[:, None].astype(np.uint64) * np.uint64(width) + np.arange(width, dtype=np.uint64))
-    return np.where(bits >> np.uint64(63), 1.0, -1.0)
-
-
-def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) -> LatentSpace:
-    """Latent vectors of terms: the leading right singular vectors of the passages' TF-IDF matrix.
+def latent_spaces(passages: list[np.ndarray], owner: np.ndarray, weights: np.ndarray, rank: int = RANK) -> list[LatentSpace]:
+    """Latent spaces that together hold all ``passages`` (the term slots of each).
 
-    The range finder multiplies the matrix, its transpose and a random matrix.  Each
-    task handles its own passages; only sums per term slot and one small square matrix reach the driver.
+    A space is spanned by the leading right singular vectors of its passages' TF-IDF
+    matrix.  The cosine of an exact copy is the share of its length that a passage keeps
+    there.  If any keeps less than ``LEAST_KEPT``, each half of the passages gets
+    a space of its own; up to ``rank`` passages keep all.
     """
-    width = rank + 8
-
-    def passages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        _, slots, first = term_slots(batch.column("text"))
-        for _, a, b in zip(*passage_spans(first, PASSAGE // 2)):
-            used, counts = np.unique(slots[a:b], return_counts=True)
-            value = counts * weights[used]
-            yield used, value / max(float(np.linalg.norm(value)), 1e-9)
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in slices(batches, "text"):
-            for used, value in passages(batch):
-                seen = value @ random_signs(used, width)
-                for slot, part in zip(used.tolist(), value):
-                    sums[slot] = sums.get(slot, 0) + part * seen
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(
-            [np.asarray(v, np.float64).tobytes() for v in sums.values()], pa.binary())], names=["slot", "vector"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        parts = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float64).reshape(len(table), -1)
-        return pa.table({"slot": table.column("slot")[:1], "vector": pa.array([parts.sum(axis=0).tobytes()], pa.binary())})
-
-    texts = benchmark.select("text")
-    rows = texts.mapInArrow(sketch, "slot long, vector binary").groupBy("slot").applyInArrow(add_up, "slot long, vector binary")
-    found = rows.orderBy("slot").collect()  # at most one row per term slot
-    if not found:
-        return LatentSpace(np.zeros(TERMS, np.int32), np.zeros((1, 1), np.float32))
-    slots = np.array([r["slot"] for r in found])
-    basis, _ = np.linalg.qr(np.stack([np.frombuffer(r["vector"]) for r in found]))
+    if len(passages) > 2 * rank:
+        return [space for lo in range(0, len(passages), 2 * rank)
+                for space in latent_spaces(passages[lo:lo + 2 * rank], owner[lo:lo + 2 * rank], weights, rank)]
+    if not passages:
+        return []
+    slots, column = np.unique(np.concatenate(passages), return_inverse=True)
+    matrix = np.zeros((len(passages), len(slots)))
+    np.add.at(matrix, (np.repeat(np.arange(len(passages)), [len(p) for p in passages]), column), weights[slots][column])
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+    power, turn = np.linalg.eigh(matrix @ matrix.T)
+    leading = np.flatnonzero(power > 1e-9)[-rank:]
+    length = np.sqrt(power[leading])
+    latent = turn[:, leading] * length
+    kept = np.linalg.norm(latent, axis=1, keepdims=True)
+    if len(passages) > rank and kept.min() < LEAST_KEPT:
+        half = len(passages) // 2
+        return (latent_spaces(passages[:half], owner[:half], weights, rank)
+                + latent_spaces(passages[half:], owner[half:], weights, rank))
     row = np.zeros(TERMS, np.int32)
     row[slots] = np.arange(1, len(slots) + 1)
-    basis = np.vstack([np.zeros((1, basis.shape[1])), basis]).astype(np.float32)
-
-    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((basis.shape[1],) * 2)
-        for batch in slices(batches, "text"):
-            for used, value in passages(batch):
-                seen = value @ basis[row[used]]
-                total += np.outer(seen, seen)
-        yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([total.tobytes()], pa.binary())], names=["slot", "vector"])
-
-    square = texts.mapInArrow(gram, "slot long, vector binary").groupBy("slot").applyInArrow(add_up, "slot long, vector binary")
-    _, turn = np.linalg.eigh(np.frombuffer(square.first()["vector"]).reshape((basis.shape[1],) * 2))
-    vectors = basis @ turn[:, ::-1][:, :rank].astype(np.float32)
-    vectors[1:] *= weights[slots, None]
-    return LatentSpace(row, vectors)
+    vectors = matrix.T @ (turn[:, leading] / length) * weights[slots, None]
+    vectors = np.vstack([np.zeros((1, len(leading))), vectors]).astype(np.float32)
+    return [LatentSpace(row, vectors, (latent / np.maximum(kept, 1e-9)).astype(np.float32), owner)]
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -148,13 +128,12 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass
 class Items:
-    """Benchmark items: word hashes and rarest words per item, latent passages and the item of each."""
+    """Benchmark items: word hashes and rarest words per item, and the latent spaces of their passages."""
 
     ids: list
     words: list[np.ndarray]
     rare: list[np.ndarray]
-    latent: np.ndarray
-    owner: np.ndarray
+    spaces: list[LatentSpace]
 
     @property
     def sizes(self) -> np.ndarray:
@@ -183,7 +162,7 @@ class RareWords:
         return np.bincount(pair[here], minlength=len(item)) / np.maximum(counts, 1)
 
 
-def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray, space: LatentSpace) -> Items:
+def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray) -> Items:
     hashes, slots, first = term_slots(texts)
     words = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
     rare = []
@@ -191,45 +170,45 @@ def prepare_items(ids: list, texts: pa.Array, weights: np.ndarray, space: Latent
         _, at = np.unique(hashes[a:b], return_index=True)
         rare.append(hashes[a:b][at[np.argsort(-weights[slots[a:b]][at], kind="stable")[:max(1, len(at) // 3)]]])
     owner, start, stop = passage_spans(first, PASSAGE // 2)
-    latent = np.array([space.vectors[space.row[slots[a:b]]].sum(axis=0) for a, b in zip(start, stop)], np.float32).reshape(len(owner), -1)
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Items(ids, words, rare, latent, owner)
+    return Items(ids, words, rare, latent_spaces([slots[a:b] for a, b in zip(start, stop)], owner, weights))
 
 
-def search_texts(texts: pa.Array, items: Items, weights: np.ndarray,
-                 space: LatentSpace) -> dict[tuple[int, int], tuple[float, float]]:
+def search_texts(texts: pa.Array, items: Items, weights: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
     """Cosine and overlap of every (text, item) that passes all checks."""
     hashes, slots, first = term_slots(texts)
     rows, start, stop = passage_spans(first, STRIDE)
     power = (weights ** 2)[slots]
-    total, shared = (np.concatenate([[0.0], np.cumsum(v, dtype=np.float64)]) for v in (power, power * (space.row[slots] > 0)))
-    total, shared = total[stop] - total[start], shared[stop] - shared[start]
-    # A cosine is at most the root of the weight share of words that the benchmark uses, which rules out most windows.
-    near = np.flatnonzero(shared >= LEAST_COSINE ** 2 * total)
+    total = np.concatenate([[0.0], np.cumsum(power, dtype=np.float64)])
+    total = total[stop] - total[start]
     size = np.sqrt(np.maximum(total, 1e-9))
-    terms = np.concatenate([space.row[slots], np.zeros(STRIDE, np.int32)])
     ends = np.concatenate([np.repeat(first[1:], np.diff(first)), [len(slots)]])
     places = RareWords(items, hashes)
+    sizes = items.sizes
     found: dict[tuple[int, int], tuple[float, float]] = {}
-    for lo in range(0, len(near), 2048):
-        part = near[lo:lo + 2048]
-        # Windows overlap, so the vectors of each run of STRIDE words are added up once for all of them.
-        runs = start[part, None] + np.arange(0, PASSAGE, STRIDE)
-        runs, used = np.unique(np.where(runs < stop[part, None], runs, len(slots)), return_inverse=True)
-        sums = sum(space.vectors[terms[runs + k] * (runs + k < ends[runs])] for k in range(STRIDE))
-        latent = sum(sums[column] for column in used.reshape(len(part), -1).T)
-        window, passage = np.nonzero(latent @ items.latent.T >= LEAST_COSINE * size[part, None])
-        item, at = items.owner[passage], part[window]
-        begin = np.maximum(first[rows[at]], start[at] - items.sizes[item])
-        end = np.minimum(first[rows[at] + 1], stop[at] + items.sizes[item])
-        for k in np.flatnonzero(places.share(item, begin, end) >= LEAST_ANSWER):
-            words = items.words[item[k]]
-            overlap = common_words(words, hashes[begin[k]:end[k]]) / len(words)
-            if overlap >= LEAST_OVERLAP:
-                pair = int(rows[at[k]]), int(item[k])
-                cosine = float(latent[window[k]] @ items.latent[passage[k]] / size[at[k]])
-                best = found.get(pair, (0.0, 0.0))
-                found[pair] = max(best[0], cosine), max(best[1], overlap)
+    for space in items.spaces:
+        terms = np.concatenate([space.row[slots], np.zeros(STRIDE, np.int32)])
+        shared = np.concatenate([[0.0], np.cumsum(power * (terms[:len(slots)] > 0), dtype=np.float64)])
+        # A cosine is at most the root of the weight share of words that the passages use, which rules out most windows.
+        near = np.flatnonzero(shared[stop] - shared[start] >= LEAST_COSINE ** 2 * total)
+        for lo in range(0, len(near), 2048):
+            part = near[lo:lo + 2048]
+            # Windows overlap, so the vectors of each run of STRIDE words are added up once for all of them.
+            runs = start[part, None] + np.arange(0, PASSAGE, STRIDE)
+            runs, used = np.unique(np.where(runs < stop[part, None], runs, len(slots)), return_inverse=True)
+            sums = sum(space.vectors[terms[runs + k] * (runs + k < ends[runs])] for k in range(STRIDE))
+            latent = sum(sums[column] for column in used.reshape(len(part), -1).T)
+            window, passage = np.nonzero(latent @ space.passages.T >= LEAST_COSINE * size[part, None])
+            item, at = space.owner[passage], part[window]
+            begin = np.maximum(first[rows[at]], start[at] - sizes[item])
+            end = np.minimum(first[rows[at] + 1], stop[at] + sizes[item])
+            for k in np.flatnonzero(places.share(item, begin, end) >= LEAST_ANSWER):
+                words = items.words[item[k]]
+                overlap = common_words(words, hashes[begin[k]:end[k]]) / len(words)
+                if overlap >= LEAST_OVERLAP:
+                    pair = int(rows[at[k]]), int(item[k])
+                    cosine = float(latent[window[k]] @ space.passages[passage[k]] / size[at[k]])
+                    best = found.get(pair, (0.0, 0.0))
+                    found[pair] = max(best[0], cosine), max(best[1], overlap)
     return found
 
 
@@ -238,35 +217,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text.  Overlap is the
     share of the item's words found in order.  Null and blank texts match nothing.  Every window
-    of every text is compared with every item; items are taken ``ITEMS_AT_ONCE`` at a time, so
-    what a task holds does not grow with the benchmark.
+    of every text is compared with every item; items are taken about ``CHARACTERS_AT_ONCE`` at a time,
+    so what a task holds does not grow with the benchmark.
     """
     ship_package(docs.sparkSession)
     kept = docs.select("doc_id", "text")
     weights = rarity(kept)
     filled = benchmark.select("item_id", "text").where(F.length(F.trim("text")) > 0)
-    space = latent_space(filled, weights)
-    rounds = -(-filled.count() // ITEMS_AT_ONCE)
+    rounds = -(-(filled.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0) // CHARACTERS_AT_ONCE)
     schema = f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, item_id {filled.schema['item_id'].dataType.simpleString()}, cosine double, overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(rounds):
         rows = filled.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == number).orderBy("item_id", "text").collect()
-        items = prepare_items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()), weights, space)
-        found = found.unionByName(kept.mapInArrow(_searcher(items, weights, space, kept, filled), schema))
+        items = prepare_items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()), weights)
+        found = found.unionByName(kept.mapInArrow(_searcher(items, weights, kept, filled), schema))
     return found
 
 
-def _searcher(items: Items, weights: np.ndarray, space: LatentSpace, docs: DataFrame, benchmark: DataFrame):
+def _searcher(items: Items, weights: np.ndarray, docs: DataFrame, benchmark: DataFrame):
     from pyspark.sql.pandas.types import to_arrow_type
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    # Sent once to every executor: term weights and vectors of fixed size, and a bounded number of items.
-    shared = docs.sparkSession.sparkContext.broadcast((items, weights, space))
+    # Sent once to every executor: term weights of fixed size, and a bounded number of items with their latent spaces.
+    shared = docs.sparkSession.sparkContext.broadcast((items, weights))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, space = shared.value
+        items, weights = shared.value
         for batch in slices(batches, "text"):
-            hits = search_texts(batch.column("text"), items, weights, space)
+            hits = search_texts(batch.column("text"), items, weights)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([row for row, _ in hits], pa.int64())),
                  pa.array([items.ids[item] for _, item in hits], item_type),

@@ -107,6 +107,16 @@ def test_benchmark_items_are_found_when_reworded(spark):
     assert leaks.find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_exact_copies_are_found_however_many_items(spark):
+    # Made-up benchmark of 3,000 items; every tenth stands word for word in a made-up document.
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(6000)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(15, 60)))) for i in range(3000)]
+    docs = [(i, " ".join([*rng.choices(words, k=rng.randint(0, 70)), text, *rng.choices(words, k=40)])) for i, text in items[::10]]
+    found = leaks.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in docs}
+
+
 def test_url_parts_and_rules(spark):
     urls = {"https://WWW.Example.net/en/1?x": ("www.example.net", "/en/1", "example.net/en/", "allow"),
             "http://a.net": ("a.net", "", None, None), "http://a.net/x#y": ("a.net", "/x", "net/", "block"),
