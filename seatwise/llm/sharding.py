@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.running import running_total
 
 SHARDS = 16
+ROWS_AT_ONCE = 1 << 14  # rows of a file that are numbered together
 
 
 def rendezvous(key: Sequence[str | Column], weights: Sequence[float]) -> Column:
@@ -43,6 +44,20 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", weights: Sequence[float]
     return running_total(placed, "shard", one, [key], "slot").select(*docs.drop("shard", "slot").columns, "shard", "slot")
 
 
+def assign_shards_in_order(docs: DataFrame, key: str = "doc_id", weights: Sequence[float] = (1.0,) * SHARDS) -> DataFrame:
+    """Like ``assign_shards``, but slots follow the order of the rows in the files that ``docs`` is read from.
+
+    Files count in the order in which Spark numbers them when it writes a table.
+    """
+    one, path, row = "slot__one", "slot__path", "slot__row"
+    read = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(row))
+    placed = read.drop("shard", "slot").withColumn("shard", rendezvous([key], weights)).withColumn(one, F.lit(1))
+    # Numbers in file names have five digits or more, so longer names come later.
+    part = F.struct(F.length(path), F.col(path), F.floor(F.col(row) / ROWS_AT_ONCE))
+    return (running_total(placed, "shard", one, [row], "slot", part)
+            .select(*docs.drop("shard", "slot").columns, "shard", "slot"))
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Put every document into one of 16 equal shards by its id.
 

@@ -208,6 +208,21 @@ def test_shards_are_gapless_and_stable(spark):
     assert sharding.assign_shards(docs.limit(0)).collect() == []
 
 
+def test_slots_follow_the_training_order(spark, scratch_dir):
+    rng = random.Random(6)
+    rows = [(i, rng.choice("abc"), " ".join(["w"] * rng.randint(1, 40))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    corpus_pipeline.mixed_sources(spark, docs, "").write.parquet(f"{scratch_dir}/mix")
+    placed = corpus_pipeline.sharded(spark, spark.read.parquet(f"{scratch_dir}/mix"), "").collect()
+    plan = mixing.curriculum(docs.select("doc_id", "source", mixing.word_count().alias("size"))).collect()
+    due = {r["doc_id"]: sorted(r["positions"]) for r in plan}
+    assert len(placed) == sum(map(len, due.values()))
+    for shard in {r["shard"] for r in placed}:
+        ids = [r["doc_id"] for r in sorted((r for r in placed if r["shard"] == shard), key=lambda r: r["slot"])]
+        moments = [due[i].pop(0) for i in ids]
+        assert moments == sorted(moments)
+
+
 def test_pipeline_keeps_the_columns_until_the_last_stage(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, tiny_dir)
