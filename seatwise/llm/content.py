@@ -36,6 +36,7 @@ respond reply replies disqus sidebar side menu nav navbar navigation breadcrumb
 copyright cookie cookies consent notice notices popup modal newsletter subscribe signup login share sharing social
 related recommended widget toolbar pagination pager search form complementary contentinfo alert dialog""".split())
 
+LEAST_LEFT = 0.2  # share of a page's sentences that must stand outside the side parts
 LANDMARK = 20.0
 THRESHOLD = 0.08
 
@@ -54,21 +55,48 @@ def is_side_part(attributes: str) -> bool:
     return any(not SIDE_PARTS.isdisjoint(_WORDS.findall("".join(m).lower())) for m in _PART.findall(attributes))
 
 
+def drop_side_parts(blocks: list[tuple[tuple[str, ...], list[tuple[tuple[int, ...], str]]]],
+                    wrappers: set[int], marked: bool) -> list[tuple[tuple[str, ...], str]]:
+    """Join the pieces of each block, without those inside a side part.
+
+    Each piece comes with the numbers of the elements around it that are named like a
+    side part.  Names such as "has-sidebar" also stand on elements around the whole article: those
+    in ``wrappers`` and, unless the article is ``marked`` by an element of its own, those that hold
+    most sentences of a page with hardly any outside its side parts.
+    """
+    prose: dict[tuple[int, ...], int] = {}
+    for _, pieces in blocks:
+        for named, text in pieces:
+            if not marked and _MARKS.search(text):
+                prose[named] = prose.get(named, 0) + len(text)
+    total = sum(prose.values())
+    held: dict[int, int] = {}
+    for named, size in prose.items():
+        for number in named:
+            held[number] = held.get(number, 0) + size
+    large = sorted(n for n, size in held.items() if 2 * size > total and n not in wrappers)  # outer ones first
+    while large and sum(size for named, size in prose.items() if wrappers.issuperset(named)) < LEAST_LEFT * total:
+        wrappers = wrappers | {large.pop(0)}
+    joined = ((where, "".join(text for named, text in pieces if wrappers.issuperset(named))) for where, pieces in blocks)
+    cleaned = ((where, _SPACE.sub(" ", html.unescape(text)).strip()) for where, text in joined)
+    return [(where, text) for where, text in cleaned if text]
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Tag path and text of every block outside scripts, forms, menus and the like, in page order."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    path: list[tuple[str, bool]] = []  # tag, and whether it or a parent is left out
-    parts: list[str] = []
-    at, where = 0, ()
+    blocks: list[tuple[tuple[str, ...], list[tuple[tuple[int, ...], str]]]] = []
+    path: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether it or a parent is left out, side parts around
+    parts: list[tuple[tuple[int, ...], str]] = []
+    wrappers: set[int] = set()  # elements named like a side part that hold the article or main element
+    at, where, sides, marked = 0, (), 0, False
 
     def close_block() -> None:
-        text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
+        if parts:
+            blocks.append((where, parts.copy()))
         parts.clear()
-        if text:
-            blocks.append((where, text))
 
     def leave(depth: int) -> None:
-        if any(tag in BLOCKS for tag, _ in path[depth:]):
+        if any(tag in BLOCKS for tag, *_ in path[depth:]):
             close_block()
         del path[depth:]
 
@@ -77,8 +105,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         stop = token.start() if token else len(page)
         if stop > at and not (path and path[-1][1]):
             if not parts:
-                where = tuple(tag for tag, _ in path if tag in BLOCKS)
-            parts.append(page[at:stop])
+                where = tuple(tag for tag, *_ in path if tag in BLOCKS)
+            parts.append((path[-1][2] if path else (), page[at:stop]))
         if not token:
             break
         at = token.end()
@@ -92,7 +120,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
             continue
         if tag == "br":
-            parts.append(" ")
+            parts.append((path[-1][2] if path else (), " "))
             continue
         if tag in BLOCKS:
             close_block()
@@ -106,10 +134,17 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not token[3].endswith("/"):
-            hidden = bool(path and path[-1][1]) or tag in SKIPPED or tag not in ("html", "body") and is_side_part(token[3])
-            path.append((tag, hidden))
+            hidden, named = bool(path and path[-1][1]) or tag in SKIPPED, path[-1][2] if path else ()
+            side = tag not in ("html", "body") and is_side_part(token[3])
+            if side:
+                sides += 1
+                named = (*named, sides)
+            if not hidden and (tag == "main" or tag == "article" and not side):
+                wrappers.update(named)
+                marked = True
+            path.append((tag, hidden, named))
     close_block()
-    return blocks
+    return drop_side_parts(blocks, wrappers, marked)
 
 
 def neighbourhood(path: tuple[str, ...], held: dict[tuple[str, ...], np.ndarray]) -> np.ndarray:

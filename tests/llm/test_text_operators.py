@@ -136,6 +136,24 @@ def test_page_text_without_an_article_element():
     assert content.main_text(page) == f"{long.strip()}\nShort."
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content-sidebar-wrap"><main>{}</main>{}</div>', '<main class="main has-sidebar">{}</main>{}',
+    '<div id="search-results">{}</div>{}', '<div class="has-sidebar"><div class="no-comments">{}</div>{}</div>',
+    '<div class="header-fixed"><article>{}</article>{}</div>'])
+def test_page_text_inside_a_wrapper_named_like_a_side_part(around):
+    article = "<p>The river rose, slowly, over the fields. Nobody had seen it so high.</p>" * 3
+    side = '<div class="sidebar"><p>Sign up, save money, and more. Today only.</p></div><div>Home</div>'
+    text = content.main_text(f"<html><body>{around.format(article, side)}</body></html>")
+    assert text.count("The river rose, slowly, over the fields. Nobody had seen it so high.") == 3
+    assert "Sign up" not in text
+
+
+def test_page_text_without_long_comments():
+    article = "<div><p>The river rose, slowly, over the fields. Nobody had seen it so high.</p></div>"
+    comments = '<div id="comments"><article class="comment">I saw it too, from the hill. It was loud.</article></div>'
+    assert "from the hill" not in content.main_text(f"<body>{article}{comments * 3}</body>")
+
+
 def test_every_page_gets_a_row(spark):
     pages = spark.createDataFrame([(1, PAGE, "u"), (2, None, None), (2, None, None)], "page_id long, html string, text string")
     rows = content.extract_text(pages).collect()
