@@ -280,8 +280,9 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
     that exceed the seats.  Otherwise a price per category is added to its
     students' weights.  Each price is narrowed by bisection to the smallest that
     meets the band, and the best assignment on the way that meets every band is kept.
-    If a category stays short although its students outrank all others, the
-    problem is infeasible too.  ``time_budget_s`` only limits the final improvement.
+    Where many students tie, no price may meet the bands: then ties are parted by
+    a small extra price per student, and what is still missing is exchanged along augmenting paths.
+    The problem is infeasible if no such path is left.  ``time_budget_s`` only limits the final improvement.
     """
     spark = edges.sparkSession
     rep = report if report is not None else AllocationReport(method="quota")
@@ -296,37 +297,53 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
     base = materialize(edges.join(cats, "student_id", "left")
                        .select("student_id", "internship_id", F.col(weight).cast("double").alias("w"), "category"))
     spread = base.agg((F.max("w") - F.min("w")).alias("s")).first()["s"] or 0.0
-    lam = {b["category"]: 0.0 for b in active}
-    low, high = {c: None for c in lam}, {c: None for c in lam}
+    most = max([b["candidates"] for b in active], default=1)
     best: tuple[float, DataFrame, dict] | None = None
     fitting: list[dict] = []
-    rounds = 0
+    rounds = iterations = 0
     started = time.monotonic()
-    for it in range(max_iterations):
-        shift = F.lit(0.0)
-        for c, v in lam.items():
-            shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
-        adjusted = base.withColumn("_adj", F.col("w") + shift)
-        sub = AllocationReport(method="greedy")
-        chosen = greedy_allocate(adjusted, seats, score="_adj", salts=salts, report=sub)
-        chosen = materialize(chosen.join(base, ["student_id", "internship_id"]).select(
-            "student_id", "internship_id", "w", "category"))
-        rounds += sub.rounds
-        placed = {r["category"]: r["n"] for r in chosen.groupBy("category").agg(F.count("*").alias("n")).collect()}
-        count = {b["category"]: placed.get(b["category"], 0) for b in active}
-        if all(b["lower"] <= count[b["category"]] <= b["upper"] for b in active):
-            total = assignment_total(chosen, "w")
-            fitting.append(dict(lam))
-            if best is None or total > best[0]:
-                best = (total, chosen.drop("category"), dict(lam))
-        if not _move_prices(active, count, lam, low, high):
-            break
-        if any(low[c] is not None and low[c] > 2 * spread + 1 and high[c] is None for c in lam):
+    outranks = False
+    for part_ties in (False, True):
+        if best is not None or outranks:
             break
+        lam = {b["category"]: 0.0 for b in active}
+        low, high = {c: None for c in lam}, {c: None for c in lam}
+        tolerance = PRICE_TOLERANCE / (4 * most) if part_ties else PRICE_TOLERANCE
+        for _ in range(max_iterations):
+            iterations += 1
+            shift = F.lit(0.0)
+            for c, v in lam.items():
+                shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
+            if part_ties:
+                shift = shift + F.pmod(F.xxhash64("student_id"), F.lit(1 << 30)) * F.lit(PRICE_TOLERANCE / (1 << 30))
+            adjusted = base.withColumn("_adj", F.col("w") + shift)
+            sub = AllocationReport(method="greedy")
+            chosen = greedy_allocate(adjusted, seats, score="_adj", salts=salts, report=sub)
+            chosen = materialize(chosen.join(base, ["student_id", "internship_id"]).select(
+                "student_id", "internship_id", "w", "category"))
+            rounds += sub.rounds
+            count = _placed(chosen, active)
+            if all(b["lower"] <= count[b["category"]] <= b["upper"] for b in active):
+                total = assignment_total(chosen, "w")
+                fitting.append(dict(lam))
+                if best is None or total > best[0]:
+                    best = (total, chosen.drop("category"), dict(lam))
+                if part_ties:
+                    break
+            tried = dict(lam)
+            if not _move_prices(active, count, lam, low, high, tolerance):
+                break
+            if any(low[c] is not None and low[c] > 2 * spread + 1 and high[c] is None for c in lam):
+                outranks = True
+                break
+    if best is None:
+        exchanged = _exchange_into_bands(base, seats, chosen, active)
+        if exchanged is not None:
+            best = (assignment_total(exchanged, "w"), exchanged.drop("category"), tried)
     if best is None:
         rep.status = "infeasible"
         rep.rounds = rounds
-        rep.details["reason"] = "no prices meet every band"
+        rep.details["reason"] = "no assignment meets every band"
         return nothing
     _, greedy_result, lam = best
     result, bound, auctioned = _best_under_prices(base, seats, lam, active, greedy_result, salts, started, time_budget_s)
@@ -350,7 +367,7 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
         bound = min(bound, other)
     rep.status = "ok"
     rep.rounds = rounds
-    rep.details["iterations"] = it + 1
+    rep.details["iterations"] = iterations
     rep.details["prices"] = dict(lam)
     rep.total = assignment_total(result, "w")
     rep.upper_bound = bound
@@ -362,7 +379,95 @@ PRICE_TOLERANCE = 0.002
 IMPROVEMENTS = 8
 
 
-def _move_prices(active: list, count: dict, lam: dict, low: dict, high: dict) -> bool:
+def _placed(chosen: DataFrame, active: list) -> dict:
+    """How many students of each category with a band are placed."""
+    found = {r["category"]: r["n"] for r in chosen.groupBy("category").agg(F.count("*").alias("n")).collect()}
+    return {b["category"]: found.get(b["category"], 0) for b in active}
+
+
+def _exchange_into_bands(base: DataFrame, seats: DataFrame, held: DataFrame, active: list) -> DataFrame | None:
+    """Change the assignment ``held`` until it meets every band; None if no assignment does.
+
+    Each augmenting path places one more student of a category that is short.  Categories
+    above their band then give up their lightest students, which never makes another one short.
+    """
+    lower = {b["category"]: b["lower"] for b in active}
+    count = _placed(held, active)
+    for category in lower:
+        while count[category] < lower[category]:
+            spare = [c for c in lower if count[c] > lower[c]]
+            path = _augmenting_path(base, seats, held, category, [c for c in lower if c not in spare])
+            if path is None:
+                return None
+            leaving, entering = path
+            pairs = base.sparkSession.createDataFrame(entering, base.select("student_id", "internship_id").schema)
+            gone = base.sparkSession.createDataFrame([(s,) for s in leaving + [s for s, _ in entering]],
+                                                     base.select("student_id").schema)
+            held = materialize(held.join(gone, "student_id", "left_anti").unionByName(
+                base.join(pairs, ["student_id", "internship_id"]).select(held.columns)))
+            count = _placed(held, active)
+    for b in active:
+        surplus = count[b["category"]] - b["upper"]
+        if surplus > 0:
+            lightest = (held.where(F.col("category") == b["category"]).orderBy("w", F.desc("student_id"))
+                        .limit(int(surplus)).select("student_id"))
+            held = materialize(held.join(lightest, "student_id", "left_anti"))
+    return held
+
+
+def _augmenting_path(base: DataFrame, seats: DataFrame, held: DataFrame, category: str,
+                     tight: list) -> tuple[list, list] | None:
+    """Students who leave and (student, internship) pairs that enter, to place one more of ``category``.
+
+    A breadth-first search over internships: it ends at a free seat or at a student whose
+    category is not in ``tight``.  A student of a tight category may leave for
+    another one of that category.  None if the search ends without either.
+    """
+    used = held.groupBy("internship_id").agg(F.count("*").alias("used"))
+    free = materialize(seats.join(used, "internship_id", "left")
+                       .where(F.col("seats") > F.coalesce("used", F.lit(0))).select("internship_id"))
+    waiting = base.join(held.select("student_id"), "student_id", "left_anti")
+    doors: dict = {category: None}  # per category, the placed student who can leave for a waiting one
+    frontier = waiting.where(F.col("category") == category).select("student_id").distinct()
+    known = seats.where(F.col("seats") > 0).select("internship_id")
+    steps: list[DataFrame] = []
+    while True:
+        step = materialize(base.join(frontier, "student_id").join(known, "internship_id", "left_semi")
+                           .groupBy("internship_id").agg(F.max(F.struct("w", "student_id")).alias("by"))
+                           .select("internship_id", "by.w", "by.student_id"))
+        if step.isEmpty():
+            return None
+        steps.append(step)
+        known = materialize(known.join(step, "internship_id", "left_anti"))
+        leaving: list = []
+        end = step.join(free, "internship_id", "left_semi").orderBy(F.desc("w"), "internship_id").first()
+        seated = materialize(held.join(step.select("internship_id"), "internship_id", "left_semi"))
+        if end is None:
+            end = (seated.where(F.col("category").isNull() | ~F.col("category").isin(tight))
+                   .orderBy("w", F.desc("student_id")).first())
+            leaving = [end["student_id"]] if end else []
+        if end is not None:
+            break
+        frontier = seated.select("student_id")
+        for r in seated.groupBy("category").agg(F.min(F.struct("w", "student_id", "internship_id")).alias("door")).collect():
+            if r["category"] not in doors:
+                doors[r["category"]] = r["door"]
+                frontier = frontier.unionByName(waiting.where(F.col("category") == r["category"]).select("student_id").distinct())
+    entering, at = [], end["internship_id"]
+    while True:
+        student = next(r for r in (step.where(F.col("internship_id") == at).first() for step in reversed(steps)) if r)["student_id"]
+        entering.append((student, at))
+        seat = held.where(F.col("student_id") == student).first()
+        if seat is None:
+            door = doors[base.where(F.col("student_id") == student).first()["category"]]
+            if door is None:
+                return leaving, entering
+            leaving.append(door["student_id"])
+            seat = door
+        at = seat["internship_id"]
+
+
+def _move_prices(active: list, count: dict, lam: dict, low: dict, high: dict, tolerance: float) -> bool:
     """Narrow each category's price by bisection; False when no price needs to move.
 
     A category below its band needs a higher price, one above it a lower price.  Inside
@@ -378,7 +483,7 @@ def _move_prices(active: list, count: dict, lam: dict, low: dict, high: dict) ->
         else:
             continue
         if low[c] is not None and high[c] is not None:
-            if high[c] - low[c] <= PRICE_TOLERANCE:
+            if high[c] - low[c] <= tolerance:
                 # Settle on the end of the bracket that meets the band.
                 lam[c] = high[c] if lam[c] >= 0 and high[c] > 0 else low[c]
                 continue

@@ -140,3 +140,35 @@ def test_quota_places_no_more_than_the_band_asks_for(spark):
 def test_quota_beyond_the_seats_is_infeasible(spark):
     rows, report = _rival_categories(spark, seats=2, lower=5)
     assert rows == [] and report.status == "infeasible"
+
+
+def _banded(spark, edges, seats, cats, bands):
+    report = alloc.AllocationReport(method="quota")
+    rows = alloc.quota_allocate(
+        spark.createDataFrame(edges, "student_id long, internship_id long, weight double"),
+        spark.createDataFrame(seats, "internship_id long, seats int"),
+        spark.createDataFrame(cats, "student_id long, category string"),
+        spark.createDataFrame(bands, "category string, lower long, upper long, candidates long"),
+        weight="weight", report=report).collect()
+    category = dict(cats)
+    return report.status, sorted(category[r["student_id"]] for r in rows)
+
+
+def test_quota_parts_students_of_equal_weight(spark):
+    cats = [(i, "A" if i < 10 else "B") for i in range(20)]
+    edges = [(i, 1, 0.87 if c == "A" else 0.80) for i, c in cats]
+    status, placed = _banded(spark, edges, [(1, 10)], cats, [("A", 3, 5, 10), ("B", 0, 10, 10)])
+    assert status == "ok" and 3 <= placed.count("A") <= 5 and len(placed) == 10
+
+
+def test_exchanges_find_every_feasible_assignment(spark):
+    # Only student 2 can take internship 2, so student 0 must get internship 1 from student 2 of the same band.
+    base = spark.createDataFrame([(0, 1, 0.1, "A"), (2, 1, 0.9, "B"), (2, 2, 0.2, "B"), (3, 2, 0.8, "C")],
+                                 "student_id long, internship_id long, w double, category string")
+    seats = spark.createDataFrame([(1, 1), (2, 1)], "internship_id long, seats int")
+    held = base.where("w > 0.5")
+    bands = [{"category": c, "lower": n, "upper": 1, "candidates": 1} for c, n in (("A", 1), ("B", 1), ("C", 0))]
+    got = alloc._exchange_into_bands(base, seats, held, bands)
+    assert sorted((r["student_id"], r["internship_id"]) for r in got.collect()) == [(0, 1), (2, 2)]
+    bands[2]["lower"] = 1
+    assert alloc._exchange_into_bands(base, seats, held, bands) is None
