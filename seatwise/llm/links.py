@@ -23,7 +23,7 @@ ROUNDS = 12
 MARGIN = 0.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?is)<a\s[^>]*?\bhref\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+_LINK = r"""(?is)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -50,12 +50,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Weighted host edges (src, dst, weight) of a table of host, html.
 
     An edge stands for the links of one host's pages to another host; links within
-    a host do not count.  Every host also links to its parent domain and back,
+    a host do not count.  Addresses may leave out the scheme (``//host/path``).  Every host also links to its parent domain and back,
     as pages of one site link to each other by relative addresses.
     """
     target = F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1))
     links = (pages.select(F.col("host").alias("src"), target.alias("url"))
-             .select("src", url_host(F.col("url")).alias("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+             .select("src", url_host(F.regexp_replace("url", "^//", "https://")).alias("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight")))
     hosts = pages.select("host").distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
     family = hosts.select(F.col("host").alias("src"), parent.alias("dst")).where(F.col("dst") != "")

@@ -141,6 +141,12 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert links.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    html = '<a href="//b.org/x?u=http://c.org">x</a> <a href=//b.org>x</a> <a href="/own//path">x</a>'
+    edges = links.host_edges(spark.createDataFrame([("a.org", html)], "host string, html string")).collect()
+    assert [tuple(e) for e in edges] == [("a.org", "b.org", 2)]
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "c", "d", None]) if i % 3 else "a", rng.randint(0, 90)) for i in range(300)]
