@@ -36,23 +36,30 @@ respond reply replies disqus sidebar side menu nav navbar navigation breadcrumb
 copyright cookie cookies consent notice notices popup modal newsletter subscribe signup login share sharing social
 related recommended widget toolbar pagination pager search form complementary contentinfo alert dialog""".split())
 
+# Of these, the words that count even inside an article: adverts and readers' comments.
+INSERTED = frozenset("""ad ads advert advertisement adverts promo promoted sponsor sponsored comment comments respond reply
+replies disqus newsletter""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 LEAST_LEFT = 0.2  # share of a page's sentences that must stand outside the side parts
 LANDMARK = 20.0
 THRESHOLD = 0.08
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
-                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
-_PART = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+# A quoted value may hold any character.  Quotes that do not pair up count as ordinary characters.  Possessive
+# repeats never go back, so a broken tag costs no more than its length; one cut off by the page's end is still a tag.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|"
+                    r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?=>|\Z)|[^<>]*+)(?:>|\Z)""", re.S)
+_PART = re.compile(r"""(?<![-\w])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?…。，、！？;؟]")
 _SPACE = re.compile(r"\s+")
 
 
-def is_side_part(attributes: str) -> bool:
-    """Whether class, id or role names a part of the page that is not the article."""
+def is_side_part(attributes: str, names: frozenset[str] = SIDE_PARTS) -> bool:
+    """Whether class, id or role holds one of ``names``, which stand for parts of the page other than the article."""
     if "=" not in attributes:
         return False
-    return any(not SIDE_PARTS.isdisjoint(_WORDS.findall("".join(m).lower())) for m in _PART.findall(attributes))
+    return any(not names.isdisjoint(_WORDS.findall("".join(m).lower())) for m in _PART.findall(attributes))
 
 
 def drop_side_parts(blocks: list[tuple[tuple[str, ...], list[tuple[tuple[int, ...], str]]]],
@@ -135,7 +142,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             at = end.end() if end else len(page)
         elif tag not in VOID and not token[3].endswith("/"):
             hidden, named = bool(path and path[-1][1]) or tag in SKIPPED, path[-1][2] if path else ()
-            side = tag not in ("html", "body") and is_side_part(token[3])
+            inside = any(around in ("article", "main") for around, *_ in path)
+            side = tag not in ("html", "body") and is_side_part(token[3], INSERTED if inside or tag in HEADINGS else SIDE_PARTS)
             if side:
                 sides += 1
                 named = (*named, sides)

@@ -171,3 +171,16 @@ def test_sketches_keep_every_similar_pair():
         found = ngram_join.compare_sketches(table, 80).to_pylist()
         assert {"a": 2, "b": 1} in found
         assert size < 64 or len(found) == 1
+
+
+def test_names_inside_an_article_do_not_remove_its_parts():
+    page = ('<article><h2 id="social-impact">Impact</h2><section id="related-work"><p>Old work, cited here.</p></section>'
+            '<p data-id="ad-7">New work, shown there.</p><div class="comments"><p>Nice, really.</p></div></article>')
+    assert content.main_text(page) == "Impact\nOld work, cited here.\nNew work, shown there."
+
+
+def test_broken_tags_cost_no_more_than_their_length():
+    body = "<p>First, second.</p>"
+    for broken in ("<div data-x='{" + '"a":' * 10000, '<a href="x' + " b" * 50000, '<i "' + "'" * 20001):
+        assert content.main_text(body + broken) == "First, second."
+    assert content.main_text("<a " * 100000) == ("<a " * 100000).strip()
