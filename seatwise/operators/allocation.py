@@ -13,7 +13,7 @@ round.  Nothing is collected to the driver except per-round counts.
 * ``auction_allocate``: a capacitated auction for the maximum-weight
   assignment, with a dual upper bound and a greedy fill when its budget ends.
 * ``quota_allocate``: maximum total score under reserved seats and
-  per-category bands, by Lagrangian category prices over greedy rounds.
+  per-category bands, by exchanges within blocks of internships.
 
 Ranking inside an internship is skew-safe: edges are salted by student, each
 (internship, salt) slice keeps only its best ``seats_left`` edges, and only
@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatwise.operators.banded import allocate_plans
 from seatwise.session import checkpoint_root
 
 
@@ -268,267 +269,22 @@ def auction_allocate(edges: DataFrame, seats: DataFrame, *, weight: str = "weigh
 
 
 def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, bands: DataFrame, *,
-                   weight: str = "weight", max_iterations: int = 60, salts: int | None = None,
-                   report: AllocationReport | None = None, time_budget_s: float | None = None) -> DataFrame:
+                   weight: str = "weight", report: AllocationReport | None = None) -> DataFrame:
     """Maximum total weight with per-category bands on the number placed.
 
     ``edges`` must already exclude pairs a reserved seat may not take.
     ``students``: student_id, category.  ``bands``: category, lower, upper,
-    candidates.  Categories without candidates are skipped; one whose
-    candidates fall short of its lower bound makes the problem infeasible,
-    reported as ``status='infeasible'`` with an empty result; so do lower bounds
-    that exceed the seats.  Otherwise a price per category is added to its
-    students' weights.  Each price is narrowed by bisection to the smallest that
-    meets the band, and the best assignment on the way that meets every band is kept.
-    Where many students tie, no price may meet the bands: then ties are parted by
-    a small extra price per student, and what is still missing is exchanged along augmenting paths.
-    The problem is infeasible if no such path is left.  ``time_budget_s`` only limits the final improvement.
+    candidates.  Categories without candidates are skipped.  If no assignment meets every
+    band, the result is empty and the status ``infeasible``; it is ``unmet`` if the search
+    over several blocks ended before it met them.  See ``banded`` for the method.
     """
-    spark = edges.sparkSession
     rep = report if report is not None else AllocationReport(method="quota")
-    active = [r.asDict() for r in bands.where(F.col("candidates") > 0).collect()]
-    nothing = edges.select("student_id", "internship_id", F.col(weight).cast("double").alias(weight)).limit(0)
-    total_seats = seats.agg(F.sum(F.greatest(F.col("seats"), F.lit(0))).alias("n")).first()["n"] or 0
-    if any(b["candidates"] < b["lower"] for b in active) or sum(b["lower"] for b in active) > total_seats:
-        rep.status = "infeasible"
-        rep.details["reason"] = "too few candidates or seats"
-        return nothing
-    cats = students.select("student_id", "category")
-    base = materialize(edges.join(cats, "student_id", "left")
-                       .select("student_id", "internship_id", F.col(weight).cast("double").alias("w"), "category"))
-    spread = base.agg((F.max("w") - F.min("w")).alias("s")).first()["s"] or 0.0
-    most = max([b["candidates"] for b in active], default=1)
-    best: tuple[float, DataFrame, dict] | None = None
-    fitting: list[dict] = []
-    rounds = iterations = 0
-    started = time.monotonic()
-    outranks = False
-    for part_ties in (False, True):
-        if best is not None or outranks:
-            break
-        lam = {b["category"]: 0.0 for b in active}
-        low, high = {c: None for c in lam}, {c: None for c in lam}
-        tolerance = PRICE_TOLERANCE / (4 * most) if part_ties else PRICE_TOLERANCE
-        for _ in range(max_iterations):
-            iterations += 1
-            shift = F.lit(0.0)
-            for c, v in lam.items():
-                shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
-            if part_ties:
-                shift = shift + F.pmod(F.xxhash64("student_id"), F.lit(1 << 30)) * F.lit(PRICE_TOLERANCE / (1 << 30))
-            adjusted = base.withColumn("_adj", F.col("w") + shift)
-            sub = AllocationReport(method="greedy")
-            chosen = greedy_allocate(adjusted, seats, score="_adj", salts=salts, report=sub)
-            chosen = materialize(chosen.join(base, ["student_id", "internship_id"]).select(
-                "student_id", "internship_id", "w", "category"))
-            rounds += sub.rounds
-            count = _placed(chosen, active)
-            if all(b["lower"] <= count[b["category"]] <= b["upper"] for b in active):
-                total = assignment_total(chosen, "w")
-                fitting.append(dict(lam))
-                if best is None or total > best[0]:
-                    best = (total, chosen.drop("category"), dict(lam))
-                if part_ties:
-                    break
-            tried = dict(lam)
-            if not _move_prices(active, count, lam, low, high, tolerance):
-                break
-            if any(low[c] is not None and low[c] > 2 * spread + 1 and high[c] is None for c in lam):
-                outranks = True
-                break
-    if best is None:
-        exchanged = _exchange_into_bands(base, seats, chosen, active)
-        if exchanged is not None:
-            best = (assignment_total(exchanged, "w"), exchanged.drop("category"), tried)
-    if best is None:
-        rep.status = "infeasible"
-        rep.rounds = rounds
-        rep.details["reason"] = "no assignment meets every band"
-        return nothing
-    _, greedy_result, lam = best
-    result, bound, auctioned = _best_under_prices(base, seats, lam, active, greedy_result, salts, started, time_budget_s)
-    step = 0.02
-    for _ in range(IMPROVEMENTS):
-        # The auction can miss a band that greedy rounds meet at the same prices: nudge them until it fits.
-        short = {b["category"] for b in active if auctioned.get(b["category"], 0) < b["lower"]}
-        over = {b["category"] for b in active if auctioned.get(b["category"], 0) > b["upper"]}
-        late = time_budget_s is not None and time.monotonic() - started > time_budget_s
-        if late or not short | over or assignment_total(result, "w") >= 0.995 * bound:
-            break
-        lam = {c: v + step * ((c in short) - (c in over)) for c, v in lam.items()}
-        step *= 1.5
-        result, other, auctioned = _best_under_prices(base, seats, lam, active, result, salts, started, time_budget_s)
-        bound = min(bound, other)
-    for lam in fitting[:IMPROVEMENTS]:  # no single price may suit the auction: try the others that met the bands
-        late = time_budget_s is not None and time.monotonic() - started > time_budget_s
-        if late or assignment_total(result, "w") >= 0.995 * bound:
-            break
-        result, other, _ = _best_under_prices(base, seats, lam, active, result, salts, started, time_budget_s)
-        bound = min(bound, other)
-    rep.status = "ok"
-    rep.rounds = rounds
-    rep.details["iterations"] = iterations
-    rep.details["prices"] = dict(lam)
-    rep.total = assignment_total(result, "w")
-    rep.upper_bound = bound
-    rep.gap = (rep.upper_bound - rep.total) / rep.upper_bound if rep.upper_bound else 0.0
-    return result.withColumnRenamed("w", weight)
-
-
-PRICE_TOLERANCE = 0.002
-IMPROVEMENTS = 8
-
-
-def _placed(chosen: DataFrame, active: list) -> dict:
-    """How many students of each category with a band are placed."""
-    found = {r["category"]: r["n"] for r in chosen.groupBy("category").agg(F.count("*").alias("n")).collect()}
-    return {b["category"]: found.get(b["category"], 0) for b in active}
-
-
-def _exchange_into_bands(base: DataFrame, seats: DataFrame, held: DataFrame, active: list) -> DataFrame | None:
-    """Change the assignment ``held`` until it meets every band; None if no assignment does.
-
-    Each augmenting path places one more student of a category that is short.  Categories
-    above their band then give up their lightest students, which never makes another one short.
-    """
-    lower = {b["category"]: b["lower"] for b in active}
-    count = _placed(held, active)
-    for category in lower:
-        while count[category] < lower[category]:
-            spare = [c for c in lower if count[c] > lower[c]]
-            path = _augmenting_path(base, seats, held, category, [c for c in lower if c not in spare])
-            if path is None:
-                return None
-            leaving, entering = path
-            pairs = base.sparkSession.createDataFrame(entering, base.select("student_id", "internship_id").schema)
-            gone = base.sparkSession.createDataFrame([(s,) for s in leaving + [s for s, _ in entering]],
-                                                     base.select("student_id").schema)
-            held = materialize(held.join(gone, "student_id", "left_anti").unionByName(
-                base.join(pairs, ["student_id", "internship_id"]).select(held.columns)))
-            count = _placed(held, active)
-    for b in active:
-        surplus = count[b["category"]] - b["upper"]
-        if surplus > 0:
-            lightest = (held.where(F.col("category") == b["category"]).orderBy("w", F.desc("student_id"))
-                        .limit(int(surplus)).select("student_id"))
-            held = materialize(held.join(lightest, "student_id", "left_anti"))
-    return held
-
-
-def _augmenting_path(base: DataFrame, seats: DataFrame, held: DataFrame, category: str,
-                     tight: list) -> tuple[list, list] | None:
-    """Students who leave and (student, internship) pairs that enter, to place one more of ``category``.
-
-    A breadth-first search over internships: it ends at a free seat or at a student whose
-    category is not in ``tight``.  A student of a tight category may leave for
-    another one of that category.  None if the search ends without either.
-    """
-    used = held.groupBy("internship_id").agg(F.count("*").alias("used"))
-    free = materialize(seats.join(used, "internship_id", "left")
-                       .where(F.col("seats") > F.coalesce("used", F.lit(0))).select("internship_id"))
-    waiting = base.join(held.select("student_id"), "student_id", "left_anti")
-    doors: dict = {category: None}  # per category, the placed student who can leave for a waiting one
-    frontier = waiting.where(F.col("category") == category).select("student_id").distinct()
-    known = seats.where(F.col("seats") > 0).select("internship_id")
-    steps: list[DataFrame] = []
-    while True:
-        step = materialize(base.join(frontier, "student_id").join(known, "internship_id", "left_semi")
-                           .groupBy("internship_id").agg(F.max(F.struct("w", "student_id")).alias("by"))
-                           .select("internship_id", "by.w", "by.student_id"))
-        if step.isEmpty():
-            return None
-        steps.append(step)
-        known = materialize(known.join(step, "internship_id", "left_anti"))
-        leaving: list = []
-        end = step.join(free, "internship_id", "left_semi").orderBy(F.desc("w"), "internship_id").first()
-        seated = materialize(held.join(step.select("internship_id"), "internship_id", "left_semi"))
-        if end is None:
-            end = (seated.where(F.col("category").isNull() | ~F.col("category").isin(tight))
-                   .orderBy("w", F.desc("student_id")).first())
-            leaving = [end["student_id"]] if end else []
-        if end is not None:
-            break
-        frontier = seated.select("student_id")
-        for r in seated.groupBy("category").agg(F.min(F.struct("w", "student_id", "internship_id")).alias("door")).collect():
-            if r["category"] not in doors:
-                doors[r["category"]] = r["door"]
-                frontier = frontier.unionByName(waiting.where(F.col("category") == r["category"]).select("student_id").distinct())
-    entering, at = [], end["internship_id"]
-    while True:
-        student = next(r for r in (step.where(F.col("internship_id") == at).first() for step in reversed(steps)) if r)["student_id"]
-        entering.append((student, at))
-        seat = held.where(F.col("student_id") == student).first()
-        if seat is None:
-            door = doors[base.where(F.col("student_id") == student).first()["category"]]
-            if door is None:
-                return leaving, entering
-            leaving.append(door["student_id"])
-            seat = door
-        at = seat["internship_id"]
-
-
-def _move_prices(active: list, count: dict, lam: dict, low: dict, high: dict, tolerance: float) -> bool:
-    """Narrow each category's price by bisection; False when no price needs to move.
-
-    A category below its band needs a higher price, one above it a lower price.  Inside
-    the band a price moves back toward 0, as any price costs total weight.
-    """
-    moved = False
-    for b in active:
-        c = b["category"]
-        if count[c] < b["lower"] or (lam[c] < 0 and count[c] <= b["upper"]):
-            low[c] = lam[c]
-        elif count[c] > b["upper"] or lam[c] > 0:
-            high[c] = lam[c]
-        else:
-            continue
-        if low[c] is not None and high[c] is not None:
-            if high[c] - low[c] <= tolerance:
-                # Settle on the end of the bracket that meets the band.
-                lam[c] = high[c] if lam[c] >= 0 and high[c] > 0 else low[c]
-                continue
-            lam[c] = (low[c] + high[c]) / 2
-        elif low[c] is not None:
-            lam[c] = 0.0 if lam[c] < 0 and count[c] >= b["lower"] else max(0.1, 2 * lam[c])
-        else:
-            lam[c] = 0.0 if lam[c] > 0 and count[c] <= b["upper"] else min(-0.1, 2 * lam[c])
-        moved = True
-    return moved
-
-
-# Quota weights are scaled to integers for the auction: one unit is 1e-4 of a score.
-QUOTA_WEIGHT_SCALE = 10000
-
-
-def _best_under_prices(base: DataFrame, seats: DataFrame, lam: dict, active: list, greedy_result: DataFrame,
-                       salts: int | None, started: float, time_budget_s: float | None) -> tuple[DataFrame, float, dict]:
-    """The better band-feasible assignment of greedy and the auction at the category prices ``lam``.
-
-    The auction maximises ``w + lam[category]``.  For any assignment meeting
-    the bands, ``sum w = sum (w + lam_c) - sum_c lam_c * n_c``, so the
-    auction's dual bound plus ``sum_c max(-lam_c * lower_c, -lam_c * upper_c)``
-    bounds the banded optimum of ``w`` from above.  Returns the assignment (student_id,
-    internship_id, w), the bound and how many of each category the auction placed.
-    """
-    shift = F.lit(0.0)
-    for c, v in lam.items():
-        shift = F.when(F.col("category") == F.lit(c), F.lit(v)).otherwise(shift)
-    scaled = base.select("student_id", "internship_id",
-                         F.floor((F.col("w") + shift) * F.lit(QUOTA_WEIGHT_SCALE)).cast("long").alias("_q"))
-    remaining = None if time_budget_s is None else max(1.0, time_budget_s - (time.monotonic() - started))
-    sub = AllocationReport(method="auction")
-    auction = materialize(auction_allocate(scaled, seats, weight="_q", epsilon=1, salts=salts, report=sub,
-                                           **({} if remaining is None else {"time_budget_s": remaining}))
-                          .join(base, ["student_id", "internship_id"]).select("student_id", "internship_id", "w"))
-    placed = {r["category"]: r["n"] for r in auction.join(base.select("student_id", "internship_id", "category"),
-                                                            ["student_id", "internship_id"])
-              .groupBy("category").agg(F.count("*").alias("n")).collect()}
-    within = all(b["lower"] <= placed.get(b["category"], 0) <= b["upper"] for b in active)
-    chosen = greedy_result
-    if within and assignment_total(auction, "w") > assignment_total(greedy_result, "w"):
-        chosen = auction
-    slack = sum(max(-lam[b["category"]] * b["lower"], -lam[b["category"]] * b["upper"]) for b in active)
-    # the auction's bound is in scaled units and may be off by one unit per placed student (flooring)
-    n_students = base.select("student_id").distinct().count()
-    bound = (sub.upper_bound or 0.0) / QUOTA_WEIGHT_SCALE + n_students / QUOTA_WEIGHT_SCALE + slack
-    return chosen, bound, placed
+    active = {b["category"]: (b["lower"], b["upper"]) for b in bands.where("candidates > 0").collect()}
+    plan = F.lit(0).alias("plan")
+    pairs = edges.join(students.select("student_id", "category"), "student_id", "left").select(
+        plan, "student_id", "internship_id", "category", F.col(weight).cast("double").alias("weight"))
+    chosen, results = allocate_plans(pairs, seats.select(plan, "internship_id", "seats"), {0: active})
+    found = results[0]
+    rep.status, rep.total, rep.upper_bound, rep.gap = found.status, found.total, found.upper_bound, found.gap
+    rep.details["placed"] = {str(c): n for c, n in found.placed.items()}
+    return chosen.select("student_id", "internship_id", F.col("weight").alias(weight))

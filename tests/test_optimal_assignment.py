@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from seatwise.operators import allocation as alloc
+from seatwise.operators import banded
 
 
 def _instance(seed: int, students: int = 8, internships: int = 4):
@@ -163,12 +166,64 @@ def test_quota_parts_students_of_equal_weight(spark):
 
 def test_exchanges_find_every_feasible_assignment(spark):
     # Only student 2 can take internship 2, so student 0 must get internship 1 from student 2 of the same band.
-    base = spark.createDataFrame([(0, 1, 0.1, "A"), (2, 1, 0.9, "B"), (2, 2, 0.2, "B"), (3, 2, 0.8, "C")],
-                                 "student_id long, internship_id long, w double, category string")
-    seats = spark.createDataFrame([(1, 1), (2, 1)], "internship_id long, seats int")
-    held = base.where("w > 0.5")
-    bands = [{"category": c, "lower": n, "upper": 1, "candidates": 1} for c, n in (("A", 1), ("B", 1), ("C", 0))]
-    got = alloc._exchange_into_bands(base, seats, held, bands)
-    assert sorted((r["student_id"], r["internship_id"]) for r in got.collect()) == [(0, 1), (2, 2)]
-    bands[2]["lower"] = 1
-    assert alloc._exchange_into_bands(base, seats, held, bands) is None
+    edges, cats = [(0, 1, 0.1), (2, 1, 0.9), (2, 2, 0.2), (3, 2, 0.8)], [(0, "A"), (2, "B"), (3, "C")]
+    bands = [("A", 1, 1, 1), ("B", 1, 1, 1), ("C", 0, 1, 1)]
+    assert _banded(spark, edges, [(1, 1), (2, 1)], cats, bands) == ("ok", ["A", "B"])
+    assert _banded(spark, edges, [(1, 1), (2, 1)], cats, [*bands[:2], ("C", 1, 1, 1)]) == ("infeasible", [])
+
+
+def _exchanges(seed: int):
+    """A random case with one to three bands, the exchanges that solve it and the best total, or None."""
+    edges, seats = _instance(seed, students=8, internships=4)
+    rng = random.Random(seed)
+    cats = {s: rng.choice("rfg") for s in range(40)}
+    bands = {c: (rng.randint(0, 2), rng.randint(2, 3)) for c in "rfg"[:1 + seed % 3]}
+    students, internships = sorted({s for s, _, _ in edges}), sorted(i for i, _ in seats)
+    weights = np.full((len(students), len(internships)), banded.NEVER)
+    for s, i, w in edges:
+        weights[students.index(s), internships.index(i)] = w
+    names = [None, *bands]
+    group = np.array([names.index(cats[s]) if cats[s] in bands else 0 for s in students])
+    free = {i: 1 if c is None else max(0, c) for i, c in seats}
+    market = banded.Exchanges(weights, group, np.full(len(students), -1), np.array([free[i] for i in internships]),
+                              np.array([0, *(low for low, _ in bands.values())]), np.array([99, *(high for _, high in bands.values())]))
+    return market, _best(edges, seats, cats, bands)
+
+
+def test_exchanges_reach_the_best_total_or_prove_that_there_is_none():
+    for seed in range(150):
+        market, best = _exchanges(seed)
+        market.improve()
+        placed = np.flatnonzero(market.at >= 0)
+        met = bool(((market.placed >= market.lower) & (market.placed <= market.upper)).all())
+        assert met == (best is not None)
+        assert (market.used <= market.seats).all()
+        assert best is None or int(market.weights[placed, market.at[placed]].sum()) == best
+
+
+def test_plans_share_rounds_but_not_results_and_blocks_stay_within_all_limits(spark):
+    rng = random.Random(6)
+    edges = [(s, i, rng.randint(30, 90) / 100) for s in range(120) for i in rng.sample(range(12), 4)]
+    cats = {s: rng.choice(["A", "B", "C"]) for s in range(120)}
+    bands = {1: {"A": (5, 9), "B": (12, 15)}, 2: {}, 3: {"A": (41, 60), "B": (0, 60)}}
+    all_edges = [(p, s, i, cats[s], w) for p in bands for s, i, w in edges]
+    seats = [(p, i, 4) for p in bands for i in range(12)]
+    run = lambda keep, **more: banded.allocate_plans(
+        spark.createDataFrame([e for e in all_edges if e[0] in keep],
+                              "plan int, student_id long, internship_id long, category string, weight double"),
+        spark.createDataFrame([s for s in seats if s[0] in keep], "plan int, internship_id long, seats int"),
+        {p: bands[p] for p in keep}, **more)
+    together, results = run([1, 2, 3])
+    rows = {tuple(r) for r in together.collect()}
+    apart = [run([p]) for p in bands]
+    assert rows == {tuple(r) for chosen, _ in apart for r in chosen.collect()}
+    assert results == {p: found[p] for p, (_, found) in zip(bands, apart)}
+    assert results[2].gap < 1e-6 and results[1].gap < 1e-6 and results[1].total < results[2].total
+    split, pieces = run([1, 2], block_internships=4)
+    for plan in (1, 2):
+        mine = [r for r in split.collect() if r["plan"] == plan]
+        assert len({r["student_id"] for r in mine}) == len(mine)
+        assert max(Counter(r["internship_id"] for r in mine).values()) <= 4
+        placed = Counter(cats[r["student_id"]] for r in mine)
+        assert all(low <= placed[c] <= high for c, (low, high) in bands[plan].items())
+        assert pieces[plan].total >= 0.97 * results[plan].total and pieces[plan].upper_bound >= results[plan].total - 1e-6
