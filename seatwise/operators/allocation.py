@@ -269,21 +269,23 @@ def auction_allocate(edges: DataFrame, seats: DataFrame, *, weight: str = "weigh
 
 
 def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, bands: DataFrame, *,
-                   weight: str = "weight", report: AllocationReport | None = None) -> DataFrame:
+                   weight: str = "weight", report: AllocationReport | None = None,
+                   time_budget_s: float | None = None) -> DataFrame:
     """Maximum total weight with per-category bands on the number placed.
 
     ``edges`` must already exclude pairs a reserved seat may not take.
     ``students``: student_id, category.  ``bands``: category, lower, upper,
     candidates.  Categories without candidates are skipped.  If no assignment meets every
     band, the result is empty and the status ``infeasible``; it is ``unmet`` if the search
-    over several blocks ended before it met them.  See ``banded`` for the method.
+    over several blocks ended, or ``time_budget_s`` ran out, before it met them.  See ``banded`` for the method.
     """
     rep = report if report is not None else AllocationReport(method="quota")
     active = {b["category"]: (b["lower"], b["upper"]) for b in bands.where("candidates > 0").collect()}
     plan = F.lit(0).alias("plan")
     pairs = edges.join(students.select("student_id", "category"), "student_id", "left").select(
         plan, "student_id", "internship_id", "category", F.col(weight).cast("double").alias("weight"))
-    chosen, results = allocate_plans(pairs, seats.select(plan, "internship_id", "seats"), {0: active})
+    chosen, results = allocate_plans(pairs, seats.select(plan, "internship_id", "seats"), {0: active},
+                                     time_budget_s=time_budget_s)
     found = results[0]
     rep.status, rep.total, rep.upper_bound, rep.gap = found.status, found.total, found.upper_bound, found.gap
     rep.details["placed"] = {str(c): n for c, n in found.placed.items()}

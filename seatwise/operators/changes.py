@@ -1,4 +1,4 @@
-"""Applying the applicant change feed: inserts, partial updates and deletes.
+"""Applying change feeds of applicants, positions and placements: inserts, partial updates and deletes.
 
 Changes are applied per applicant id in (changed_at, change_id) order, so a
 change that arrives late still takes its proper place.  Whether a change is
@@ -9,8 +9,11 @@ which one ordered window per id gives; the final field values are then
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatwise.functions.frames import side_by_side
 from seatwise.operators.allocation import materialize
@@ -23,6 +26,29 @@ STUDENT_COLUMNS = [f.name for f in schemas.STUDENTS.fields]
 FIXED = [c for c in STUDENT_COLUMNS if c not in EDITABLE and c not in ("id", "created_at", "updated_at")]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A change feed: the column that names a record, the record's columns, those that a change can supply, and
+    the values that an insert gives to columns it does not supply (others become null)."""
+
+    key: str
+    schema: T.StructType
+    editable: tuple[str, ...]
+    defaults: dict = field(default_factory=dict)
+
+    @property
+    def fixed(self) -> list[str]:
+        return [c for c in self.schema.names if c not in (*self.editable, "id", "created_at", "updated_at")]
+
+    def default(self, column: str) -> Column:
+        return F.lit(self.defaults.get(column)).cast(self.schema[column].dataType)
+
+
+STUDENT_FEED = Feed("student_id", schemas.STUDENTS, EDITABLE)
+INTERNSHIP_FEED = Feed("internship_id", schemas.INTERNSHIPS,
+                       ("company", "title", "skills_required", "capacity", "location", "reserved_for", "stipend", "is_active"),
+                       {"reserved_for": "none", "duration_months": 3, "stipend": 0.0, "is_active": True})
+
 
 def _epoch() -> Column:
     """An order key before every change, for the starting snapshot row."""
@@ -54,67 +80,107 @@ def _contains(field: str) -> Column:
     return F.coalesce(F.array_contains(F.col("set_fields"), F.lit(field)), F.lit(False))
 
 
-def decide(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """All events per id (the snapshot row as op 'base', then the changes) with ``accepted`` and ``reason``."""
-    b = base.select(F.col("id").alias("student_id"), F.lit(-1).cast("long").alias("change_id"),
+def decide(base: DataFrame, changes: DataFrame, feed: Feed = STUDENT_FEED) -> DataFrame:
+    """All events per id (the snapshot row as op 'base', then the changes) with ``accepted`` and ``reason``.
+
+    A change with ``in_use`` set may not delete its record.
+    """
+    b = base.select(F.col("id").alias(feed.key), F.lit(-1).cast("long").alias("change_id"),
                     F.lit("base").alias("op"), F.lit(None).cast("array<string>").alias("set_fields"),
-                    *[F.col(c) for c in EDITABLE], *[F.col(c) for c in FIXED], "created_at",
-                    F.col("updated_at").alias("changed_at"), F.lit(True).alias("_is_base"))
-    c = changes.select("student_id", "change_id", "op", "set_fields", *EDITABLE,
-                       *[F.lit(None).cast(schemas.STUDENTS[c].dataType).alias(c) for c in FIXED],
+                    *feed.editable, *feed.fixed, "created_at",
+                    F.col("updated_at").alias("changed_at"), F.lit(True).alias("_is_base"), F.lit(False).alias("in_use"))
+    in_use = F.col("in_use") if "in_use" in changes.columns else F.lit(False).alias("in_use")
+    c = changes.select(feed.key, "change_id", "op", "set_fields", *feed.editable,
+                       *[feed.default(c).alias(c) for c in feed.fixed],
                        F.lit(None).cast("timestamp").alias("created_at"), "changed_at",
-                       F.lit(False).alias("_is_base"))
-    events = b.unionByName(c).where(F.col("student_id").isNotNull())
+                       F.lit(False).alias("_is_base"), in_use)
+    events = b.unionByName(c).where(F.col(feed.key).isNotNull())
     ts = F.when(F.col("_is_base"), _epoch()).otherwise(F.col("changed_at"))
     events = events.withColumn("_ord", F.struct(ts.alias("t"), F.col("change_id").alias("c")))
-    w = Window.partitionBy("student_id").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    marker = F.when(F.col("op").isin("base", "insert", "delete"), F.col("op"))
+    w = Window.partitionBy(feed.key).orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    marker = F.when(F.col("op").isin("base", "insert") | ((F.col("op") == "delete") & ~F.col("in_use")), F.col("op"))
     # existence flips only at inserts and deletes; a rejected one leaves it unchanged either way
     before = F.last(marker, ignorenulls=True).over(w)
     present = F.coalesce(before.isin("base", "insert"), F.lit(False))
     accepted = (F.when(F.col("op") == "base", True)
                 .when(F.col("op") == "insert", ~present)
-                .when(F.col("op").isin("update", "delete"), present)
+                .when(F.col("op") == "update", present)
+                .when(F.col("op") == "delete", present & ~F.col("in_use"))
                 .otherwise(False))
     reason = (F.when(accepted, F.lit(None).cast("string"))
               .when(F.col("op") == "insert", "id_exists")
+              .when((F.col("op") == "delete") & present, "in_use")
               .when(F.col("op").isin("update", "delete"), "unknown_id")
               .otherwise("unknown_op"))
     return events.withColumn("accepted", accepted).withColumn("reason", reason)
 
 
-def snapshot(decided: DataFrame) -> DataFrame:
-    """The final student rows from decided events: one row per live id."""
+def snapshot(decided: DataFrame, feed: Feed = STUDENT_FEED) -> DataFrame:
+    """The final rows from decided events: one row per live id."""
     ok = decided.where("accepted")
     start = F.when(F.col("op").isin("base", "insert"), F.col("_ord"))
-    per_id = Window.partitionBy("student_id")
+    per_id = Window.partitionBy(feed.key)
     ok = ok.withColumn("_start", F.max(start).over(per_id))
     live = ok.where(F.col("_ord") >= F.col("_start"))
     creating = F.col("op").isin("base", "insert")
     aggs = []
-    for f in EDITABLE:
+    for f in feed.editable:
         contrib = creating | ((F.col("op") == "update") & _contains(f))
-        value = F.when((F.col("op") == "insert") & ~_contains(f), F.lit(None)).otherwise(F.col(f))
+        value = F.when((F.col("op") == "insert") & ~_contains(f), feed.default(f)).otherwise(F.col(f))
         aggs.append(F.max_by(F.when(contrib, F.struct(value.alias("v"))), F.when(contrib, F.col("_ord")))["v"]
                     .alias(f))
-    for f in FIXED:
+    for f in feed.fixed:
         aggs.append(F.max_by(F.col(f), F.when(creating, F.col("_ord"))).alias(f))
     created = F.when(F.col("op") == "base", F.col("created_at")).otherwise(F.col("changed_at"))
     aggs.append(F.max_by(created, F.when(creating, F.col("_ord"))).alias("created_at"))
     aggs.append(F.max_by(F.col("changed_at"), F.col("_ord")).alias("updated_at"))
     aggs.append(F.max_by(F.col("op"), F.col("_ord")).alias("_last_op"))
-    out = live.groupBy(F.col("student_id").alias("id")).agg(*aggs)
-    return out.where(F.col("_last_op") != "delete").select(*STUDENT_COLUMNS)
+    out = live.groupBy(F.col(feed.key).alias("id")).agg(*aggs)
+    return out.where(F.col("_last_op") != "delete").select(*feed.schema.names)
 
 
-def merge(base: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new snapshot, rejected changes with reason) after applying every change of ``edits``."""
+def merge(base: DataFrame, edits: DataFrame, feed: Feed = STUDENT_FEED,
+          in_use: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(new snapshot, rejected changes with reason) after applying every change of ``edits``.
+
+    Records whose id is in ``in_use`` (column ``id``) cannot be deleted.  Only records that a change
+    names are put in order; all others are passed on as they are.
+    """
     changes = distinct_changes(edits)
-    used = base.select("id").unionByName(changes.select(F.col("student_id").alias("id")))
-    changes = assign_new_ids(changes, used)
-    decided = materialize(decide(base, changes))
-    rejected = decided.where(~F.col("accepted")).select("change_id", "student_id", "op", "changed_at", "reason")
-    return snapshot(decided), rejected
+    if feed is STUDENT_FEED:
+        used = base.select("id").unionByName(changes.select(F.col("student_id").alias("id")))
+        changes = assign_new_ids(changes, used)
+    if in_use is not None:
+        held = in_use.select(F.col("id").alias(feed.key), F.lit(True).alias("in_use")).distinct()
+        changes = changes.join(held, feed.key, "left").withColumn("in_use", F.coalesce("in_use", F.lit(False)))
+    changes = materialize(changes)
+    named = changes.select(F.col(feed.key).alias("id")).distinct()
+    decided = materialize(decide(base.join(named, "id", "left_semi"), changes, feed))
+    rejected = decided.where(~F.col("accepted")).select("change_id", feed.key, "op", "changed_at", "reason")
+    untouched = base.join(named, "id", "left_anti").select(*feed.schema.names)
+    return snapshot(decided, feed).unionByName(untouched), rejected
+
+
+def settle_placements(placements: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(placements that still stand, rejected changes with reason) after all status changes and deletions.
+
+    The latest status before a placement's first deletion would count, but a deleted placement is gone for good.
+    So the latest status alone decides those that are left, and no change has to be put in order.
+    """
+    order = F.struct("changed_at", "change_id")
+    changes = distinct_changes(edits).withColumn("order", order)
+    ends = changes.where("op = 'delete'").groupBy("placement_id").agg(F.min("order").alias("end"))
+    latest = (changes.where("op = 'update'").groupBy("placement_id")
+              .agg(F.max_by(F.struct("status"), "order").alias("latest")))
+    kept = (placements.join(ends.select(F.col("placement_id").alias("id")), "id", "left_anti")
+            .join(latest.withColumnRenamed("placement_id", "id"), "id", "left")
+            .withColumn("status", F.when(F.col("latest").isNull(), F.col("status")).otherwise(F.col("latest.status"))))
+    known = placements.select(F.col("id").alias("placement_id"), F.lit(True).alias("known")).distinct()
+    judged = changes.join(known, "placement_id", "left").join(ends, "placement_id", "left").withColumn(
+        "reason", F.when(F.coalesce(~F.col("op").isin("update", "delete"), F.lit(True)), "unknown_op")
+        .when(F.col("known").isNull(), "unknown_id").when(F.col("order") > F.col("end"), "deleted"))
+    rejected = judged.where("reason IS NOT NULL").select("change_id", "placement_id", "op", "changed_at", "reason")
+    return kept.select(*placements.columns), rejected
 
 
 def patch(base: DataFrame, edits: DataFrame) -> DataFrame:

@@ -59,16 +59,18 @@ def cosine_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return joined.select("student_id", "internship_id", cosine_expr(F.col("sv"), F.col("iv")).alias("cosine"))
 
 
-def topk_candidates(vectors: DataFrame, k: int = 50, threshold: float = 0.3, fallback: int = 5) -> DataFrame:
+def topk_candidates(vectors: DataFrame, k: int = 50, threshold: float = 0.3, fallback: int = 5,
+                    places: int | None = None) -> DataFrame:
     """Each student's best internships by cosine.
 
     Keeps rank <= k with score >= threshold; a student with no score at the
     threshold keeps ranks 1..min(fallback, k).  Scores are rounded to 4 places
-    after ranking.  Returns student_id, internship_id, similarity_score, rank.
+    after ranking.  With ``places``, scores that agree to so many places are ties.
+    Returns student_id, internship_id, similarity_score, rank.
     """
     s, i = split_owners(vectors)
     top = blocked_top_k(s, i, left_key="student_id", right_key="internship_id", k=max(k, fallback),
-                        score_fn=cosine_score_fn("vector"))
+                        score_fn=cosine_score_fn("vector", places))
     best = F.max("score").over(Window.partitionBy("student_id"))
     kept = top.withColumn("_best", best).where(
         ((F.col("rank") <= k) & (F.col("score") >= threshold))

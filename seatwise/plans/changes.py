@@ -1,4 +1,4 @@
-"""Jobs that apply the applicant change feed and write the resulting tables."""
+"""Jobs that apply the change feeds and write the resulting tables."""
 
 from __future__ import annotations
 
@@ -28,6 +28,30 @@ def student_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/students")
 
 
+def internship_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New position snapshot after the whole change feed; positions with placements are never deleted.
+
+    Rejected changes are quarantined with their reason.  Re-running on the same inputs gives the same snapshot.
+    """
+    ts = TableSet(spark, tables_dir)
+    snap, rejected = ch.merge(ts.internships, ts.raw("internship_edits"), ch.INTERNSHIP_FEED,
+                              in_use=ts.placements.select(F.col("internship_id").alias("id")))
+    out = new_run_dir(spark, "internship_change_merge")
+    rejected.write.parquet(f"{out}/quarantine")
+    snap.write.parquet(f"{out}/internships")
+    return spark.read.parquet(f"{out}/internships")
+
+
+def placement_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The placements that stand after all status changes and deletions; rejected changes are quarantined."""
+    ts = TableSet(spark, tables_dir)
+    kept, rejected = ch.settle_placements(ts.placements, ts.raw("placement_edits"))
+    out = new_run_dir(spark, "placement_change_merge")
+    rejected.write.parquet(f"{out}/quarantine")
+    kept.write.parquet(f"{out}/placements")
+    return spark.read.parquet(f"{out}/placements")
+
+
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide the feed's inserts; append the accepted ones (with created_at) to a copy of the table."""
     ts = TableSet(spark, tables_dir)
@@ -61,6 +85,16 @@ def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return done
 
 
+# Reference SQL (DuckDB dialect): a placement is left unless deleted, with the status of its latest update.
+PLACEMENT_CHANGE_MERGE_SQL = """
+SELECT p.id, student_id, internship_id, similarity_score, success_probability, allocation_round,
+       CASE WHEN u.latest IS NULL THEN p.status ELSE u.latest.status END AS status, allocated_at
+FROM placements p LEFT JOIN (
+  SELECT placement_id, arg_max({'status': status}, (changed_at, change_id)) AS latest
+  FROM placement_edits WHERE op = 'update' GROUP BY placement_id) u ON u.placement_id = p.id
+WHERE p.id NOT IN (SELECT placement_id FROM placement_edits WHERE op = 'delete' AND placement_id IS NOT NULL)"""
+
+
 # Reference SQL (DuckDB dialect) for the delete report.
 DELETE_ROWS_SQL = """
 SELECT r.student_id,

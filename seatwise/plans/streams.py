@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.plans.common import seat_table
 from seatwise.session import ensure_utc, new_run_dir
 from seatwise.sources.tables import TableSet, table_path
 from seatwise.streaming import feeds
+from seatwise.streaming import seats as seat_feed
 
 
 def application_channel_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -35,3 +37,10 @@ def student_change_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     ts = TableSet(spark, tables_dir)
     return feeds.student_changes(spark, ts.raw("students"), ts.path("student_edits"),
                                  work_dir or new_run_dir(spark, "student_change_stream"))
+
+
+def open_seats_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Open seats per internship after all changes of placements that have arrived."""
+    ts = TableSet(spark, tables_dir)
+    return seat_feed.open_seats(spark, seat_table(ts.internships), ts.placements, ts.path("placement_edits"),
+                                work_dir or new_run_dir(spark, "open_seats_stream"))

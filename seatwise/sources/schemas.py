@@ -134,6 +134,25 @@ QUOTA_RULES = T.StructType(
     ]
 )
 
+# Changes of positions: the fields of ``set_fields`` take the values given here.
+INTERNSHIP_EDITS = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("internship_id", T.LongType()),
+    T.StructField("op", T.StringType()), T.StructField("set_fields", T.ArrayType(T.StringType())),
+    *(INTERNSHIPS[c] for c in ("company", "title", "skills_required", "capacity", "location", "reserved_for", "stipend",
+                               "is_active")),
+    T.StructField("changed_at", T.TimestampType()), T.StructField("ingested_at", T.TimestampType())])
+
+PLACEMENT_EDITS = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("placement_id", T.LongType()),
+    T.StructField("op", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()), T.StructField("ingested_at", T.TimestampType())])
+
+# One row per setting under which seats can be allocated; a null quota sets no limit.
+RUN_SETTINGS = T.StructType([
+    T.StructField("setting_id", T.LongType()), T.StructField("name", T.StringType()),
+    T.StructField("candidates_per_student", T.IntegerType()), T.StructField("rural_quota", T.DoubleType()),
+    T.StructField("reserved_quota", T.DoubleType()), T.StructField("female_quota", T.DoubleType())])
+
 # Placements of several rounds, kept for comparison.
 ROUND_RESULTS = T.StructType([f for f in PLACEMENTS.fields if f.name != "status"])
 
@@ -147,6 +166,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_metrics": RUN_METRICS,
     "quota_rules": QUOTA_RULES,
     "round_results": ROUND_RESULTS,
+    "internship_edits": INTERNSHIP_EDITS,
+    "placement_edits": PLACEMENT_EDITS,
+    "run_settings": RUN_SETTINGS,
 }
 
 # Columns without which a run cannot start.

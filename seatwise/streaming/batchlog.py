@@ -40,9 +40,9 @@ class BatchLog:
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str | None = None) -> None:
+                  name: str | None = None, mode: str = "append") -> None:
     """Process everything available now through ``handler`` and stop; resumable from ``checkpoint``."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
