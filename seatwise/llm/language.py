@@ -28,12 +28,11 @@ TEXTS_PER_LANGUAGE = 2000
 
 
 @cache
-def triple_vectors() -> np.ndarray:
-    """The bound vector of every triple of symbols, one row each."""
+def letter_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The bound vectors of every pair of symbols in the first two places, and of every symbol in the third."""
     letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
-    return (pairs * letters[None]).reshape(-1, DIMENSIONS)
+    return (first[:, None] * second[None]).reshape(-1, DIMENSIONS), letters
 
 
 @cache
@@ -65,7 +64,9 @@ def profile(text: str | None) -> np.ndarray | None:
     triples = np.sort(found[:-2] * SYMBOLS**2 + found[1:-1] * SYMBOLS + found[2:])
     at = np.flatnonzero(np.concatenate([[True], triples[1:] != triples[:-1]]))
     counts = np.diff(np.append(at, len(triples))).astype(np.float32)
-    bundle = counts @ triple_vectors()[triples[at]].astype(np.float32)
+    pairs, letters = letter_vectors()
+    bound = pairs[triples[at] // SYMBOLS] * letters[triples[at] % SYMBOLS]
+    bundle = counts @ bound.astype(np.float32)
     return bundle / max(float(np.linalg.norm(bundle)), 1e-9)
 
 
@@ -88,9 +89,11 @@ def learn_prototypes(docs: DataFrame, usable: Column, per_language: int = TEXTS_
     """
     ship_package(docs.sparkSession)
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("rank", F.row_number().over(ranked))
-              .where(F.col("rank") <= per_language).select("doc_id"))
+    chosen = known.select("doc_id", "lang")
+    for part in ([F.pmod(F.hash("doc_id"), F.lit(256))], []):  # in slices first, so that no task orders a whole language
+        ranked = Window.partitionBy("lang", *part).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language).drop("rank")
+    chosen = chosen.select("doc_id")
     # Languages times ``per_language`` ids: a bounded table.
     texts = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
     partial = texts.mapInArrow(_partial_prototypes, "lang string, bundle array<double>")

@@ -100,14 +100,19 @@ def whole_sketches(found: np.ndarray, first: np.ndarray) -> list[bytes]:
     return sketches
 
 
+def fingerprint(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each whole shingle set, the same for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found, dtype=np.uint64)])
+    return (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+
+
 def measure_sets(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, n_shingles, and two fingerprints and the sketch of the whole shingle set."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found, first = shingle_sets(batch.column("text"), n)
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)]) for v in (found, mix(found))]
-            prints = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
+            prints = [fingerprint(members, first) for members in (found, mix(found))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, prints),
                  pa.array(whole_sketches(found, first), pa.binary())],
@@ -117,17 +122,21 @@ def measure_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def candidate_edges(docs: DataFrame, n: int, share: int) -> DataFrame:
-    """Link every document to the first one that shares a sketch piece with it.
+    """Link every distinct shingle set to the first one that shares a sketch piece with it.
 
-    Documents that share a piece end up in one connected group, with no more edges
-    than pieces.  Of the holders of a piece in one batch, only the first is sent on.
+    Sets go by the first of their fingerprints, so copies of a document are one set and need no links.  Sets that share
+    a piece end up in one connected group, with no more edges than pieces.  Of the holders of a piece in one batch, only
+    the first is sent on.
     """
     buckets = bucket_count(docs.sparkSession)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys, owner = piece_keys(*shingle_sets(batch.column("text"), n), share)
-            ids = batch.column("doc_id").to_numpy()[owner]
+            found, first = shingle_sets(batch.column("text"), n)
+            _, kept = np.unique(fingerprint(found, first), return_index=True)
+            keys, owner = piece_keys(found, first, share)
+            once = np.isin(owner, kept)
+            keys, ids = keys[once], fingerprint(found, first)[owner[once]]
             holder = first_holders(keys, ids)
             own = ids == holder
             # Half a key is enough within a bucket: a chance match only costs a comparison.
@@ -212,11 +221,14 @@ def compare_tile(table: pa.Table, n: int, share: int) -> pa.Table:
     return pa.table({"doc_id": ids, "root": smallest_reached(ids, linked), "links": (linked * copies[None]).sum(axis=1).astype(np.int64)})
 
 
-def group_members(clusters: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents of every cluster that stand for a distinct set: doc_id, cluster, n_shingles and copies."""
+def group_members(clusters: DataFrame, groups: DataFrame, node: str) -> DataFrame:
+    """The documents of every cluster that stand for a distinct set: doc_id, cluster, n_shingles and copies.
+
+    The nodes of ``clusters`` are values of ``node``, a column of ``groups``.
+    """
     heads = clusters.select(F.col("component").alias("node"), "component").distinct()
-    return (clusters.unionByName(heads).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-            .join(groups.select("doc_id", "n_shingles", "copies"), "doc_id"))
+    return (clusters.unionByName(heads).select(F.col("node").alias(node), F.col("component").alias("cluster"))
+            .join(groups.select(*{node, "doc_id"}, "n_shingles", "copies"), node).select("doc_id", "cluster", "n_shingles", "copies"))
 
 
 def comparison_tiles(members: DataFrame, share: int, block_size: int) -> DataFrame:
@@ -274,13 +286,13 @@ def jaccard_groups(docs: DataFrame, n: int = 5, share: int = 80) -> DataFrame:
     prints = ["n_shingles", "print1", "print2"]
     groups = (sets.where("n_shingles > 0").groupBy(*prints)
               .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint())
-    clusters = connected_components(candidate_edges(docs, n, share))
+    clusters = connected_components(candidate_edges(docs.select("text"), n, share))
     # Common passages chain many unlike documents together; their short sketches part them before any text moves.
-    sketched = (comparison_tiles(group_members(clusters, groups), share, SKETCH_TILE)
+    sketched = (comparison_tiles(group_members(clusters, groups, "print1"), share, SKETCH_TILE)
                 .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     clusters = connected_components(sketched.groupBy("cluster", "tile").applyInArrow(
         lambda table: compare_sketches(table, share), "a long, b long"))
-    tiles = comparison_tiles(group_members(clusters, groups), share, TILE).join(docs, "doc_id")
+    tiles = comparison_tiles(group_members(clusters, groups, "doc_id"), share, TILE).join(docs, "doc_id")
     (tiles.groupBy("cluster", "tile").applyInArrow(
         lambda table: compare_tile(table, n, share), "doc_id long, root long, links long")
      .where("links > 0").write.parquet(f"{folder}/links"))
