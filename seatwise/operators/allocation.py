@@ -280,13 +280,17 @@ def quota_allocate(edges: DataFrame, seats: DataFrame, students: DataFrame, band
     over several blocks ended, or ``time_budget_s`` ran out, before it met them.  See ``banded`` for the method.
     """
     rep = report if report is not None else AllocationReport(method="quota")
-    active = {b["category"]: (b["lower"], b["upper"]) for b in bands.where("candidates > 0").collect()}
+    found = bands.where("candidates > 0").collect()
+    if any(b["candidates"] < b["lower"] for b in found):
+        rep.status, rep.details["reason"] = "infeasible", "too few candidates"
+        return edges.select("student_id", "internship_id", F.col(weight).cast("double").alias(weight)).limit(0)
+    active = {b["category"]: (b["lower"], b["upper"]) for b in found}
     plan = F.lit(0).alias("plan")
     pairs = edges.join(students.select("student_id", "category"), "student_id", "left").select(
         plan, "student_id", "internship_id", "category", F.col(weight).cast("double").alias("weight"))
     chosen, results = allocate_plans(pairs, seats.select(plan, "internship_id", "seats"), {0: active},
                                      time_budget_s=time_budget_s)
-    found = results[0]
-    rep.status, rep.total, rep.upper_bound, rep.gap = found.status, found.total, found.upper_bound, found.gap
-    rep.details["placed"] = {str(c): n for c, n in found.placed.items()}
+    result = results[0]
+    rep.status, rep.total, rep.upper_bound, rep.gap = result.status, result.total, result.upper_bound, result.gap
+    rep.details["placed"] = {str(c): n for c, n in result.placed.items()}
     return chosen.select("student_id", "internship_id", F.col("weight").alias(weight))

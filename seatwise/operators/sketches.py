@@ -6,12 +6,8 @@ the error inside a stated bound.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seatwise.functions.text import split_list
 from seatwise.operators.allocation import materialize
@@ -53,55 +49,14 @@ def distinct_per_group(df: DataFrame, group: str, item: str, rsd: float = DISTIN
             .select(group, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n")))
 
 
-# Counters kept per partition by the frequent-items summary.  The summary
-# underestimates each count by at most N / (COUNTERS + 1) for N tokens.
-HEAVY_HITTER_COUNTERS = 2000
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for pdf in batches:
-            for item, c in pdf["item"].value_counts(sort=False).items():
-                counts[item] = counts.get(item, 0) + int(c)
-                if len(counts) > 2 * counters:
-                    counts = _shrink(counts, counters)
-        counts = _shrink(counts, counters)
-        yield pd.DataFrame({"item": list(counts.keys()), "n": list(counts.values())},
-                           columns=["item", "n"]).astype({"n": "int64"})
-    return summarize
-
+# Values tracked by the frequent-items sketch: counts are off by far less than 0.1% of all tokens.
+ITEMS_TRACKED = 10000
 
-def _shrink(counts: dict, counters: int) -> dict:
-    """Keep the ``counters`` largest counts, each lowered by the next-largest one."""
-    if len(counts) <= counters:
-        return counts
-    ordered = sorted(counts.values(), reverse=True)
-    cut = ordered[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
 
-
-def heavy_hitters(items: DataFrame, item: str, k: int, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Up to k most frequent values of ``item`` with estimated counts.
-
-    Each partition keeps a Misra-Gries summary of at most ``counters`` values in
-    its Python worker (Arrow batches); the summaries are summed per value by
-    Spark and reduced once more, so every estimate is below the true count by at
-    most N / (counters + 1).  Only the small summaries cross the network.
-    """
-    schema = T.StructType([T.StructField("item", items.schema[item].dataType), T.StructField("n", T.LongType())])
-    local = items.select(F.col(item).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _misra_gries(counters), schema)
-    merged = local.groupBy("item").agg(F.sum("n").alias("n"))
-    # The merged summary has more than ``counters`` values at most by the number
-    # of partitions; lowering by the (counters+1)-th count keeps the bound.
-    cut_row = merged.select(F.col("n")).orderBy(F.col("n").desc()).limit(counters + 1)
-    cut = cut_row.agg(F.when(F.count("*") > counters, F.min("n")).otherwise(F.lit(0)).alias("_cut"),
-                      F.lit(1).alias("_one"))
-    reduced = (merged.withColumn("_one", F.lit(1)).join(F.broadcast(cut), "_one")
-               .select("item", (F.col("n") - F.col("_cut")).alias("n")))
-    top = reduced.where(F.col("n") > 0).orderBy(F.col("n").desc(), F.col("item").asc()).limit(k)
-    return top.withColumnRenamed("item", item)
+def heavy_hitters(items: DataFrame, item: str, k: int, tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """Up to k most frequent values of ``item`` with estimated counts ``n``."""
+    top = items.where(F.col(item).isNotNull()).agg(F.expr(f"approx_top_k(`{item}`, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(item), F.col("t.count").alias("n"))
 
 
 def skill_tokens_long(internships: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from seatwise.sources.tables import TableSet
 
 def placement_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = TableSet(spark, tables_dir)
-    return an.placement_overview(ts.students, ts.internships, ts.placements)
+    return an.placement_overview(ts.student_keys, ts.internships, ts.placements)
 
 
 def placement_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supply_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = TableSet(spark, tables_dir)
-    return an.supply_demand(ts.students, ts.internships)
+    return an.supply_demand(ts.student_keys, ts.internships)
 
 
 def insights(spark: SparkSession, tables_dir: str) -> DataFrame:

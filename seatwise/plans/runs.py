@@ -214,7 +214,7 @@ def heuristic_allocation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = alloc.materialize(taken.join(scored.drop("rank"), ["student_id", "internship_id", "combined_score"])
                                .select("student_id", "internship_id", "similarity_score", "success_probability",
                                        "combined_score"))
-    rows = store.placement_rows(result, ts.placements, 1)
+    rows = store.placement_rows(result, ts.placements, next_round(ts))
     rows.write.parquet(f"{out}/placements")
     placed = spark.read.parquet(f"{out}/placements")
     full = store.details(placed, ts.students, ts.internships)

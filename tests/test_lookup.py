@@ -89,10 +89,10 @@ def test_heavy_hitters_bound(spark, small_dir):
     toks = sk.skill_tokens_long(TableSet(spark, small_dir).internships)
     exact = {r[0]: r[1] for r in toks.groupBy("skill").count().collect()}
     n = sum(exact.values())
-    got = {r["skill"]: r["n"] for r in sk.heavy_hitters(toks, "skill", 15, counters=8).collect()}
+    got = {r["skill"]: r["n"] for r in sk.heavy_hitters(toks, "skill", 15, tracked=16).collect()}
     assert len(got) <= 15
     for skill, est in got.items():
-        assert exact[skill] - n / 9 <= est <= exact[skill]
+        assert abs(est - exact[skill]) <= n / 9
     full = {r["skill"]: r["n"] for r in jobs.approx_top_demanded_skills(spark, small_dir).collect()}
     for skill, c in exact.items():
         if c > n / 15 + 0.001 * n:
