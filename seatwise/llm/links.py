@@ -19,7 +19,7 @@ from seatwise.session import checkpoint_root
 RULES: tuple[tuple[str, str], ...] = (
     ("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 DAMPING = 0.85
-ROUNDS = 12
+SETTLED = 1e-4  # largest change of a score, over eight rounds, at which the spreading ends
 MARGIN = 0.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -73,25 +73,29 @@ def flows(edges: DataFrame) -> DataFrame:
     return both.join(total, ["kind", "src"]).select("kind", "src", "dst", (F.col("weight") / F.col("total")).alias("share"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Personalised PageRank of trust and reversed distrust.
 
     ``edges`` holds src, dst, weight; ``seeds`` holds kind (trust or distrust),
     host and score.  Each round sends ``damping`` of every score to the
-    neighbours and adds the rest of the seeds again.  Returns kind, host, score.
+    neighbours and adds the rest of the seeds again.  The rounds end once they reach no further
+    host and change no score by more than ``settled``.  Returns kind, host, score.
     """
     checkpoint_root(edges.sparkSession)
     shares = flows(edges).checkpoint()
     start = seeds.select("kind", "host", F.col("score").cast("double").alias("score")).checkpoint()
     scores = start
-    for number in range(1, rounds + 1):
-        moved = (scores.withColumnRenamed("host", "src").join(shares, ["kind", "src"])
-                 .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
-        again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-        scores = moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if number % 4 == 0:
-            scores = scores.checkpoint()
-    return scores
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(8):
+            moved = (scores.withColumnRenamed("host", "src").join(shares, ["kind", "src"])
+                     .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
+            again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
+            scores = moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        change = F.when(F.col("before").isNull(), F.lit(1.0)).otherwise(F.abs(F.coalesce("score", F.lit(0.0)) - F.col("before")))
+        if (scores.join(before, ["kind", "host"], "full").agg(F.max(change)).first()[0] or 0) <= settled:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, margin: float = MARGIN) -> DataFrame:
