@@ -21,6 +21,7 @@ RULES: tuple[tuple[str, str], ...] = (
 DAMPING = 0.85
 SETTLED = 1e-4  # largest change of a score, over eight rounds, at which the spreading ends
 MARGIN = 0.0
+ROWS_PER_TASK = 200_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?is)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
@@ -83,7 +84,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, sett
     """
     checkpoint_root(edges.sparkSession)
     shares = flows(edges).checkpoint()
-    start = seeds.select("kind", "host", F.col("score").cast("double").alias("score")).checkpoint()
+    # Hosts are few beside pages: tasks by their number keep dozens of rounds from writing thousands of tiny files each.
+    tasks = 1 + shares.count() // ROWS_PER_TASK
+    shares = shares.coalesce(tasks)
+    start = seeds.select("kind", "host", F.col("score").cast("double").alias("score")).checkpoint().coalesce(tasks)
     scores = start
     while True:
         before = scores.withColumnRenamed("score", "before")
@@ -91,7 +95,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, sett
             moved = (scores.withColumnRenamed("host", "src").join(shares, ["kind", "src"])
                      .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
             again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-            scores = moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            scores = moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
         scores = scores.checkpoint()
         change = F.when(F.col("before").isNull(), F.lit(1.0)).otherwise(F.abs(F.coalesce("score", F.lit(0.0)) - F.col("before")))
         if (scores.join(before, ["kind", "host"], "full").agg(F.max(change)).first()[0] or 0) <= settled:
