@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.text import skill_tokens
-from seatwise.operators.blocked import blocked_top_k, shared_counts
+from seatwise.operators.blocked import blocked_top_k, incidence, token_numbers
 
 
 @dataclass(frozen=True)
@@ -119,13 +119,6 @@ def top_per_student(scored: DataFrame, k: int, score: str = "combined_score") ->
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def _location_codes(left: pd.Series, right: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    codes: dict[str, int] = {}
-    lc = np.array([codes.setdefault(v, len(codes)) if v is not None else -1 for v in left], dtype=np.int64)
-    rc = np.array([codes.setdefault(v, len(codes)) if v is not None else -2 for v in right], dtype=np.int64)
-    return lc, rc
-
-
 def heuristic_score_fn(w: HeuristicWeights = DEFAULT_WEIGHTS):
     """Vectorised twin of ``similarity_expr`` over a tile of students x internships.
 
@@ -133,21 +126,40 @@ def heuristic_score_fn(w: HeuristicWeights = DEFAULT_WEIGHTS):
     same doubles.
     """
 
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-        n = shared_counts(left["s_tokens"], right["i_tokens"])
-        na = np.array([0 if t is None else len(t) for t in left["s_tokens"]], dtype=np.float64)
+    def prepare(right: pd.DataFrame):
+        vocab = token_numbers(right["i_tokens"])
+        required = incidence(right["i_tokens"], vocab).T
         nb = np.array([0 if t is None else len(t) for t in right["i_tokens"]], dtype=np.float64)
-        union = na[:, None] + nb[None, :] - n
-        with np.errstate(divide="ignore", invalid="ignore"):
+        codes: dict[str, int] = {}
+        rc = np.array([codes.setdefault(v, len(codes)) if v is not None else -2 for v in right["i_location"]], np.int64)
+
+        def score(left: pd.DataFrame) -> np.ndarray:
+            n = (incidence(left["s_tokens"], vocab) @ required).astype(np.float64)
+            na = np.array([0 if t is None else len(t) for t in left["s_tokens"]], dtype=np.float64)
+            union = na[:, None] + nb[None, :] - n
             j = np.where(union == 0, 0.0, n / np.where(union == 0, 1.0, union))
-        g = left["g"].to_numpy(dtype=np.float64)
-        lc, rc = _location_codes(left["s_location"], right["i_location"])
-        loc = np.where(lc[:, None] == rc[None, :], 1.0, w.other_location)
-        base = w.skill * j + (w.gpa * np.minimum(1.0, g / 10.0))[:, None] + w.location * loc
-        clamped = np.minimum(w.cap, np.maximum(w.floor, base))
-        return np.where((nb == 0)[None, :], w.no_skill_similarity, clamped)
+            g = left["g"].to_numpy(dtype=np.float64)
+            lc = np.array([codes.get(v, -1) for v in left["s_location"]], np.int64)
+            loc = np.where(lc[:, None] == rc[None, :], 1.0, w.other_location)
+            base = w.skill * j + (w.gpa * np.minimum(1.0, g / 10.0))[:, None] + w.location * loc
+            clamped = np.minimum(w.cap, np.maximum(w.floor, base))
+            return np.where((nb == 0)[None, :], w.no_skill_similarity, clamped)
+
+        return score
 
-    return score
+    return prepare
+
+
+def possible_winners(internships: DataFrame, k: int) -> DataFrame:
+    """Leave out internships that cannot be among anyone's best ``k``.
+
+    All internships that ask for the same skills in the same place have the same score for a
+    student, and ties go to the lower id, so only the ``k`` lowest ids of such a group can win.
+    What remains grows with the distinct requirements, not with the internships.
+    """
+    alike = Window.partitionBy("_skills", "i_location").orderBy("internship_id")
+    return (internships.withColumn("_skills", F.array_sort("i_tokens"))
+            .withColumn("_place", F.row_number().over(alike)).where(F.col("_place") <= k).drop("_skills", "_place"))
 
 
 def heuristic_candidates(students: DataFrame, internships: DataFrame, k: int = 15,
@@ -158,7 +170,7 @@ def heuristic_candidates(students: DataFrame, internships: DataFrame, k: int = 1
     similarity_score (unrounded) and rank 1..k.
     """
     left = student_skill_view(students)
-    right = internship_skill_view(internships)
+    right = possible_winners(internship_skill_view(internships), k)
     top = blocked_top_k(left, right, left_key="student_id", right_key="internship_id", k=k,
                         score_fn=heuristic_score_fn(w))
     return top.select("student_id", "internship_id", F.col("score").alias("similarity_score"),

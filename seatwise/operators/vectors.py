@@ -2,7 +2,7 @@
 and a built-in hashed-term encoder.
 
 Cosine of given pairs is a column expression in double.  Cosine of every
-applicant against every position goes through the blocked top-k operator.
+applicant against every position goes through ``nearest.cosine_top_k``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.functions.numeric import round_half_up
-from seatwise.operators.blocked import blocked_top_k, cosine_score_fn
+from seatwise.operators.nearest import cosine_top_k
 
 DEFAULT_ENCODER = "lexhash-32"
 
@@ -69,8 +69,7 @@ def topk_candidates(vectors: DataFrame, k: int = 50, threshold: float = 0.3, fal
     Returns student_id, internship_id, similarity_score, rank.
     """
     s, i = split_owners(vectors)
-    top = blocked_top_k(s, i, left_key="student_id", right_key="internship_id", k=max(k, fallback),
-                        score_fn=cosine_score_fn("vector", places))
+    top = cosine_top_k(s, i, left_key="student_id", right_key="internship_id", k=max(k, fallback), places=places)
     best = F.max("score").over(Window.partitionBy("student_id"))
     kept = top.withColumn("_best", best).where(
         ((F.col("rank") <= k) & (F.col("score") >= threshold))
