@@ -82,14 +82,15 @@ def test_language_of_unseen_texts(spark):
 
 @pytest.fixture(scope="module")
 def automaton():
-    return toxicity.build_automaton(["idiot", "scum", "grob*"])
+    return toxicity.build_lexicon(["idiot", "scum", "grob*", "дурак"])
 
 
 @pytest.mark.parametrize("word, kind", [
     ("idiot", 2), ("IDIOT!", 2), ("idi0t", 1), ("idiiot", 1), ("idot", 1), ("idit", 1), ("iodit", 0), ("scum", 2), ("scam", 0),
-    ("grobian", 2), ("gro", 0), ("...", 0), ("idiotic", 0)])
+    ("grobian", 2), ("gro", 0), ("...", 0), ("idiotic", 0), ("ldiot", 1), ("diot", 1), ("idiöt", 1), ("«ДУРАК»", 2), ("дурок", 1),
+    ("𝔦diot", 1)])
 def test_misspelled_terms(automaton, word, kind):
-    assert toxicity.match_words(automaton, split_words(pa.array([word]), lower=True)).tolist() == [kind]
+    assert toxicity.match_words(automaton, split_words(pa.array([word.lower()]))).tolist() == [kind]
 
 
 def test_quotation_weighs_less_than_abuse(automaton):
@@ -100,6 +101,17 @@ def test_quotation_weighs_less_than_abuse(automaton):
     assert abuse[4] == abuse[5] == 0
 
 
+def test_every_telling_term_is_used_and_lookalikes_pass(spark):
+    # Made-up words: 300 of them mark toxic texts, and a common harmless one is a letter away from the first.
+    terms = ["".join("bdfgklmnprstvz"[n // 14 ** k % 14] + "aeiou"[(n + k) % 5] for k in range(4)) for n in range(300)]
+    near = terms[0][:-1] + "y"
+    rows = [(f"some words {a} and {b}", 1) for a, b in zip(terms, terms[1:] + terms[:1])] * 5 + [(f"some words and {near}", 0)] * 3000
+    found, lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(terms) <= set(found) and len(lexicon.automata) > 1
+    asked = split_words(pa.array([" ".join([*terms, near, terms[0][:-1] + "x"])]))
+    assert toxicity.match_words(lexicon, asked).tolist() == [2] * 300 + [0, 1]
+
+
 def test_toxicity_learns_from_usable_labels_only(spark):
     rng = random.Random(2)
     rows = []
