@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.words import Words, slices, split_words
+from seatwise.llm.words import SLICE_BYTES, Words, slices, split_words
 from seatwise.session import ship_package
 
 MOST_LABELS = 20_000  # labelled texts to learn from
 TERMS_AT_ONCE = 200  # terms in one automaton; there are as many automata as the terms need
-COUNTS_AT_ONCE = 500_000  # terms that a task counts before it passes the counts on
+COUNTS_AT_ONCE = 200_000  # terms that a task counts before it passes the counts on
 LEAST_TEXTS = 3  # toxic texts that must hold a term
 LEAST_ODDS = 3.0  # log odds of a term in toxic against other texts
 STEMS = (4, 5, 6, 7, 8)  # lengths of word beginnings
@@ -243,7 +243,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                            "other": pa.array([counts[0][t] for t in terms], pa.int64()),
                                            "toxic": pa.array([counts[1][t] for t in terms], pa.int64())})
 
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         for text, toxic in zip(pc.utf8_lower(batch.column("text")).to_pylist(), batch.column("toxic").to_pylist()):
             counts[bool(toxic)].update(_terms_of(text or ""))
             if len(counts[0]) + len(counts[1]) > COUNTS_AT_ONCE:
@@ -326,7 +326,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most: int
     terms, lexicon = learn_lexicon(labelled)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             found = context_features(lexicon, batch.column("text"))
             yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column("toxic").cast(pa.int32())],
                                              names=[*FEATURES, "toxic"])
@@ -345,7 +345,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             found = context_features(model.lexicon, batch.column(text))
             value = 1 / (1 + np.exp(-np.clip(found @ model.weights[:-1] + model.weights[-1], -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(value)], names=[key, "score"])
