@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC timestamps, ANSI arithmetic, adaptive
-# execution with skew-join splitting.
+# execution with skew-join splitting, and streaming state that may outgrow memory.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -23,6 +23,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

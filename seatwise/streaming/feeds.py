@@ -10,7 +10,7 @@ row twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from seatwise.sources.tables import current_rows
 from seatwise.streaming.batchlog import BatchLog, run_available
 
 FILES_PER_BATCH = 1
+LOGGED_FILES_PER_BATCH = 1000
 SESSION_GAP_SECONDS = 30 * 60
 
 
@@ -46,78 +47,61 @@ APP_COLUMNS = T.StructType([T.StructField("application_id", T.LongType()), T.Str
                             T.StructField("applied_at", T.TimestampType()),
                             T.StructField("channel", T.StringType()), T.StructField("status", T.StringType())])
 
-CHANNEL_DELTA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                              T.StructField("channel", T.StringType()),
-                              T.StructField("applications", T.LongType()), T.StructField("students", T.LongType())])
-
 
 def _apps(batch: DataFrame) -> DataFrame:
     return batch.select("application_id", "student_id", "internship_id", "applied_at",
                         F.lower(F.trim(F.col("channel"))).alias("channel"), "status")
 
 
-def channel_counts(spark: SparkSession, applications_path: str, work_dir: str) -> DataFrame:
-    """Hourly distinct applications and applicants per normalised channel, late rows included."""
-    seen = BatchLog(spark, f"{work_dir}/applications", APP_COLUMNS)
-    deltas = BatchLog(spark, f"{work_dir}/channel_deltas", CHANNEL_DELTA)
-    hour = F.date_trunc("hour", F.col("applied_at")).alias("window_start")
+def counts_by(spark: SparkSession, applications_path: str, work_dir: str, name: str, keys: dict[str, Column],
+              sums: dict[str, Column]) -> DataFrame:
+    """Distinct applications and applicants per ``keys``, and ``sums`` over the applications.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read(before=batch_id)
-        seen.write(_new_rows(_apps(batch), earlier, "application_id"), batch_id)
-        new = seen.read().where(F.col("batch") == batch_id)
-        known = earlier.select(hour, "channel", "student_id").distinct()
-        fresh_students = new.select(hour, "channel", "student_id").distinct().join(
-            known, ["window_start", "channel", "student_id"], "left_anti")
-        apps = new.groupBy(hour, "channel").agg(F.count("*").alias("applications"))
-        studs = fresh_students.groupBy("window_start", "channel").agg(F.count("*").alias("students"))
-        delta = apps.join(studs, ["window_start", "channel"], "full").na.fill(0, ["applications", "students"])
-        deltas.write(delta, batch_id)
+    Two streams keep what they have seen as state, so a batch costs what its own rows cost, however long the
+    feed is.  The first drops repeated applications, adds up the others and logs them; the second reads that log and
+    passes each applicant once per key.  It starts when the first has ended, so it never sees a half-written batch.
+    """
+    log = BatchLog(spark, f"{work_dir}/applications", APP_COLUMNS)
+    by = [column.alias(key) for key, column in keys.items()]
+    key_types = spark.createDataFrame([], APP_COLUMNS).select(*by).schema.fields
+    added = BatchLog(spark, f"{work_dir}/application_counts", T.StructType(
+        [*key_types, *[T.StructField(c, T.LongType()) for c in ("applications", *sums)]]))
+    joined = BatchLog(spark, f"{work_dir}/student_counts", T.StructType([*key_types, T.StructField("students", T.LongType())]))
+
+    def add(batch: DataFrame, number: int) -> None:
+        log.write(batch, number)
+        new = spark.read.schema(APP_COLUMNS).parquet(f"{log.root}/batch={number}")
+        added.write(new.groupBy(*by).agg(F.count("*").alias("applications"),
+                                         *[F.sum(c).alias(n) for n, c in sums.items()]), number)
+
+    def join(batch: DataFrame, number: int) -> None:
+        joined.write(batch.groupBy(*keys).agg(F.count("student_id").alias("students")), number)
+
+    arrived = _apps(feed(spark, applications_path, schemas.APPLICATIONS)).dropDuplicates(["application_id"])
+    run_available(arrived, add, f"{work_dir}/checkpoint", name)
+    applicants = feed(spark, f"{log.root}/*", APP_COLUMNS, LOGGED_FILES_PER_BATCH).select(*by, "student_id").dropDuplicates()
+    run_available(applicants, join, f"{work_dir}/student_checkpoint", f"{name}_students")
+    return (added.read().unionByName(joined.read(), allowMissingColumns=True).groupBy(*keys)
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("applications", "students", *sums)]))
 
-    run_available(feed(spark, applications_path, schemas.APPLICATIONS), handle, f"{work_dir}/checkpoint",
-                  "application_channel_stream")
-    return (deltas.read().groupBy("window_start", "channel")
-            .agg(F.sum("applications").cast("long").alias("applications"),
-                 F.sum("students").cast("long").alias("students")))
+
+def channel_counts(spark: SparkSession, applications_path: str, work_dir: str) -> DataFrame:
+    """Hourly distinct applications and applicants per normalised channel, late rows included."""
+    return counts_by(spark, applications_path, work_dir, "application_channel_stream",
+                     {"window_start": F.date_trunc("hour", F.col("applied_at")), "channel": F.col("channel")}, {})
 
 
 # ---- daily intake per internship ----------------------------------------------------------------------
 
-INTAKE_DELTA = T.StructType([T.StructField("internship_id", T.LongType()), T.StructField("day", T.DateType()),
-                             T.StructField("applications", T.LongType()), T.StructField("students", T.LongType()),
-                             T.StructField("withdrawn", T.LongType())])
-
 
 def intake_counts(spark: SparkSession, applications_path: str, work_dir: str) -> DataFrame:
     """Daily distinct applications, applicants and withdrawals per internship.
 
-    Redelivered rows are dropped against the job's log, which has no time limit, so an
-    application counts however late it arrives.  The per-batch increments form
-    the counts table.
+    What has been seen is kept without a time limit, so an application counts however late it arrives.
     """
-    seen = BatchLog(spark, f"{work_dir}/applications", APP_COLUMNS)
-    deltas = BatchLog(spark, f"{work_dir}/intake_deltas", INTAKE_DELTA)
-    day = F.to_date(F.col("applied_at")).alias("day")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read(before=batch_id)
-        seen.write(_new_rows(_apps(batch), earlier, "application_id"), batch_id)
-        new = seen.read().where(F.col("batch") == batch_id)
-        known = earlier.select("internship_id", day, "student_id").distinct()
-        fresh_students = new.select("internship_id", day, "student_id").distinct().join(
-            known, ["internship_id", "day", "student_id"], "left_anti")
-        withdrawn = (F.lower(F.trim(F.col("status"))) == "withdrawn").cast("long")
-        apps = new.groupBy("internship_id", day).agg(F.count("*").alias("applications"),
-                                                     F.sum(withdrawn).alias("withdrawn"))
-        studs = fresh_students.groupBy("internship_id", "day").agg(F.count("*").alias("students"))
-        delta = (apps.join(studs, ["internship_id", "day"], "full")
-                 .na.fill(0, ["applications", "students", "withdrawn"]))
-        deltas.write(delta, batch_id)
-
-    run_available(feed(spark, applications_path, schemas.APPLICATIONS), handle, f"{work_dir}/checkpoint",
-                  "application_intake_stream")
-    return (deltas.read().groupBy("internship_id", "day")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ("applications", "students", "withdrawn")]))
+    withdrawn = (F.lower(F.trim(F.col("status"))) == "withdrawn").cast("long")
+    return counts_by(spark, applications_path, work_dir, "application_intake_stream",
+                     {"internship_id": F.col("internship_id"), "day": F.to_date(F.col("applied_at"))}, {"withdrawn": withdrawn})
 
 
 # ---- application sessions -----------------------------------------------------------------------------

@@ -114,3 +114,14 @@ def test_intake_job_counts_a_very_late_application_after_a_restart(spark, scratc
     land([(1, 1, 7, "2026-03-01 10:00:00", "web", "new"), (3, 2, 7, "2026-03-01 11:00:00", "web", " Withdrawn")])
     assert run() == {("2026-03-01", 2, 2, 1), ("2026-03-31", 1, 1, 0)}
     assert run() == {("2026-03-01", 2, 2, 1), ("2026-03-31", 1, 1, 0)}
+
+
+def test_an_empty_feed_and_missing_students(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "applications")
+    os.makedirs(folder)
+    assert feeds.intake_counts(spark, folder, f"{scratch_dir}/work").count() == 0
+    rows = [(1, 5, None), (2, 5, None), (3, 5, 7), (3, 5, 7), (4, None, None)]
+    (spark.createDataFrame(rows, "application_id long, internship_id long, student_id long")
+     .coalesce(1).write.parquet(f"{folder}/first"))
+    got = feeds.intake_counts(spark, f"{folder}/first", f"{scratch_dir}/other").collect()
+    assert {(r["internship_id"], r["applications"], r["students"], r["withdrawn"]) for r in got} == {(5, 3, 1, 0), (None, 1, 0, 0)}
