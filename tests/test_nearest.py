@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from seatwise.operators import candidates
+from seatwise.operators.blocked import blocked_top_k, cosine_score_fn
 from seatwise.operators.nearest import Cells, cosine_top_k
 
 
@@ -33,6 +34,27 @@ def test_cosine_top_k_equals_brute_force(spark, spread):
         assert {(r["a"], r["b"], r["rank"]) for r in got} == brute_force(left.astype(float), right.astype(float), 7)
 
 
+def test_both_sides_can_come_from_one_table(spark):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(0, 1, (300, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<float>")
+    left, right = table.where("id < 40").withColumnRenamed("id", "a"), table.where("id >= 40").selectExpr("id - 40 AS b", "vector")
+    for block_rows in (50, 1000):
+        got = cosine_top_k(left, right, left_key="a", right_key="b", k=7, places=6, block_rows=block_rows).collect()
+        assert {(r["a"], r["b"], r["rank"]) for r in got} == brute_force(rows[:40].astype(float), rows[40:].astype(float), 7)
+
+
+def test_right_rows_stream_past_several_chunks_in_blocks(spark):
+    rng = np.random.default_rng(7)
+    left, right = (rng.integers(-2, 3, (n, 4)).astype(float) for n in (90, 500))  # few values, so many ties
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"{key} long, vector array<double>")
+              for rows, key in ((left, "a"), (right, "b"))]
+    got = blocked_top_k(*frames, left_key="a", right_key="b", k=7, score_fn=cosine_score_fn("vector", 6), chunk_rows=20,
+                        block_rows=30, max_cells=200).collect()
+    assert len(got) == 90 * 7
+    assert {(r["a"], r["b"], r["rank"]) for r in got} == brute_force(left, right, 7)
+
+
 def test_most_cells_of_clustered_vectors_are_never_visited():
     rng = np.random.default_rng(5)
     centres = rng.normal(0, 1, (40, 16))
