@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from seatwise.operators import candidates
 from seatwise.operators.blocked import blocked_top_k, cosine_score_fn
-from seatwise.operators.nearest import Cells, cosine_top_k
+from seatwise.operators.nearest import Cells, NearestSoFar, cosine_top_k
 
 
 def clustered(rng, centres, n, spread):
@@ -74,3 +75,16 @@ def test_only_the_lowest_ids_of_like_internships_can_win(spark):
     rows = [(i, ["b", "a"] if i % 2 else ["a", "b"], None if i % 3 else "Pune") for i in range(60)] + [(99, [], "Pune")]
     kept = candidates.possible_winners(spark.createDataFrame(rows, "internship_id long, i_tokens array<string>, i_location string"), 4)
     assert sorted(r["internship_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 9, 99]
+
+
+def test_rough_scores_never_hide_a_winner():
+    rng = np.random.default_rng(8)
+    left, right = rng.normal(0, 1, (300, 12)).astype(np.float32), rng.normal(0, 1, (2500, 12)).astype(np.float32)
+    right[1500:1700] = right[3]  # ties across blocks
+    left[7] = right[9] = 0
+    best = NearestSoFar(pd.DataFrame({"a": range(300), "vector": list(left)}), 6, None, 0)
+    for at in range(0, 2500, 1100):
+        best.add(pd.DataFrame({"b": range(at, min(at + 1100, 2500)), "vector": list(right[at:at + 1100])}), "b")
+    rows, ids, _, rank = best.merge()
+    wanted = {pair for pair in brute_force(left.astype(float), right.astype(float), 6)}
+    assert {(int(r), int(i), int(p)) for r, i, p in zip(rows, ids, rank)} == wanted
