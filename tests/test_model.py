@@ -92,3 +92,9 @@ def test_scoring_fails_without_a_model_of_the_same_tables(spark, odd_dir, scratc
             jobs.predict_success(spark, odd_dir)
     finally:
         spark.conf.unset("spark.seatwise.models.dir")
+
+
+def test_training_partitions_grow_on_large_data():
+    assert [ml.training_partitions(n) for n in (0, 1, 20_000, 50_000)] == [1, 1, 1, 3]
+    assert ml.training_partitions(2_000_000) <= 24
+    assert ml.training_partitions(20_000_000) <= 50
