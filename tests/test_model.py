@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import features as fx
 from seatwise.operators import model as ml
+from seatwise.operators import vectors as vec
 from seatwise.plans import model as jobs
 from seatwise.sources.tables import TableSet
 
@@ -98,3 +99,18 @@ def test_training_partitions_grow_on_large_data():
     assert [ml.training_partitions(n) for n in (0, 1, 20_000, 50_000)] == [1, 1, 1, 3]
     assert ml.training_partitions(2_000_000) <= 24
     assert ml.training_partitions(20_000_000) <= 50
+
+
+def test_features_join_the_pairs_once(spark, tiny_dir):
+    """Ranges and competition are taken from written pairs, so the plan of the features reads no stored table again."""
+    ts = TableSet(spark, tiny_dir)
+    named = fx.model_features(ts.applied_pairs, ts.students, ts.internships, vec.current_vectors(ts.profile_vectors))
+    assert not [f for f in named.inputFiles() if "/pair_features/" not in f]
+
+
+def test_similarity_keeps_other_columns(spark):
+    pairs = spark.createDataFrame([(1, 7, "x"), (1, 8, "y"), (2, 7, "z")], "student_id long, internship_id long, note string")
+    vectors = spark.createDataFrame([("student", 1, [3.0, 4.0]), ("internship", 7, [4.0, 3.0]), ("internship", 8, [0.0, 0.0])],
+                                    "owner_kind string, owner_id long, vector array<float>")
+    got = {(r["internship_id"], r["note"], r["s"]) for r in fx.with_similarity(pairs, vectors).collect()}
+    assert got == {(7, "x", 0.96), (8, "y", 0.0)}
