@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from seatwise.operators import candidates
-from seatwise.operators.blocked import blocked_top_k, cosine_score_fn
+from seatwise.operators.blocked import BestSoFar, blocked_top_k, cosine_score_fn
 from seatwise.operators.nearest import Cells, NearestSoFar, cosine_top_k
 
 
@@ -88,3 +88,16 @@ def test_rough_scores_never_hide_a_winner():
     rows, ids, _, rank = best.merge()
     wanted = {pair for pair in brute_force(left.astype(float), right.astype(float), 6)}
     assert {(int(r), int(i), int(p)) for r, i, p in zip(rows, ids, rank)} == wanted
+
+
+def test_a_large_chunk_is_searched_in_small_groups(spark):
+    class Small(BestSoFar):
+        def __init__(self, left, *settings):
+            assert len(left) <= 10_000
+            super().__init__(left, *settings)
+
+    left = spark.range(25_000).selectExpr("id AS a", "array(double(id % 7), 1D) AS vector")
+    right = spark.range(9).selectExpr("id AS b", "array(double(id), 1D) AS vector")
+    got = blocked_top_k(left, right, left_key="a", right_key="b", k=1, score_fn=cosine_score_fn("vector", 9), chunk_rows=25_000,
+                        keeper=Small)
+    assert got.where("b = a % 7 AND rank = 1").count() == got.count() == 25_000
